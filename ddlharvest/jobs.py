@@ -186,6 +186,13 @@ def stamp_run_metadata(
     return H.stamp_run_metadata(fetched, pass_number, process, catalog)
 
 
+def plan_full_pass(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows a full pass would append, without writing them (a dry run)."""
+    t = _t(folder)
+    candidates = L.apply_exclusions(_inventory(spark, folder), t.lines(spark, "exclude"))
+    return H.to_history_rows(D.attach_definitions(candidates, t.replies(spark), S.FULL_PASS), S.FULL_PASS)
+
+
 def definition_drift(spark: SparkSession, folder: str, pass_number: int = 3) -> DataFrame:
     t = _t(folder)
     return R.definition_drift(t.history(spark), t.replies(spark), pass_number)

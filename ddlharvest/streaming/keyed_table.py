@@ -1,0 +1,43 @@
+"""A Parquet table upserted by key, one new version per upsert.
+
+Streaming jobs write their running results here from `foreachBatch`. An upsert
+replaces the stored rows whose keys appear in the update and keeps the rest;
+the new version becomes visible only when the `_current` pointer is switched.
+Replaying a micro-batch after a failure writes the same rows again, so the
+result does not change.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from ddlharvest.sources.files import read_text, write_text
+from ddlharvest.sources.tables import empty, read_table
+
+POINTER = "_current"
+
+
+class KeyedTable:
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, keys: list[str]) -> None:
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.keys = keys
+
+    def read(self) -> DataFrame:
+        version = read_text(self.spark, f"{self.root}/{POINTER}")
+        if not version:
+            return empty(self.spark, self.schema)
+        return read_table(self.spark, f"{self.root}/{version.strip()}", self.schema)
+
+    def upsert(self, updates: DataFrame) -> None:
+        cols = self.schema.fieldNames()
+        current = self.read()
+        merged = current.join(updates.select(*self.keys), self.keys, "left_anti").select(*cols)
+        merged = merged.unionByName(updates.select(*cols))
+        version = f"v-{uuid.uuid4().hex[:12]}"
+        merged.write.mode("overwrite").parquet(f"{self.root}/{version}")
+        write_text(self.spark, f"{self.root}/{POINTER}", version)
