@@ -220,6 +220,11 @@ def fetch_remote(
     result must be written once (e.g. appended to the history) and read from
     there: every action on this DataFrame would ask the source again.
     """
+    import sys
+
+    from ddlharvest.session import pickle_by_value
+
+    pickle_by_value(sys.modules[__name__])
     requests = candidates.withColumn("statement", show_statement("db", "object", "object_type", keywords))
     if partitions:
         requests = requests.repartition(partitions)

@@ -93,6 +93,11 @@ def export_definitions(history: DataFrame, out_dir: str) -> DataFrame:
     retried task rewrites the same files. The manifest of written files is
     stored under `<out_dir>/_manifest` and returned.
     """
+    import sys
+
+    from ddlharvest.session import pickle_by_value
+
+    pickle_by_value(sys.modules[__name__])
     plan = export_plan(history)
     schema = "db string, object string, object_type string, path string, chars bigint"
     manifest = plan.mapInPandas(lambda it: _write_files(it, out_dir), schema)

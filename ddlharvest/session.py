@@ -49,6 +49,18 @@ def work_dir(spark: SparkSession) -> str:
     return local
 
 
+def pickle_by_value(*modules) -> None:
+    """Ship these modules' code inside the tasks that use them.
+
+    Functions run on executors (Arrow-batched per-partition code) are then
+    serialised by value, so executors need no installed copy of the package.
+    """
+    from pyspark import cloudpickle
+
+    for module in modules:
+        cloudpickle.register_pickle_by_value(module)
+
+
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the work folder."""
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"

@@ -7,6 +7,10 @@ import pytest
 
 from ddlharvest.session import build_session
 
+REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+# Python workers import the package and test helpers from the repository.
+os.environ["PYTHONPATH"] = os.pathsep.join(p for p in (REPO, os.environ.get("PYTHONPATH", "")) if p)
+
 TABLES = ("source_databases", "source_objects", "source_replies", "include_lines", "exclude_lines", "migration_history")
 
 
