@@ -100,11 +100,13 @@ def selective_candidates(inputs: Inputs) -> DataFrame:
     return apply_exclusions(resolve_list(include, inputs.objects), inputs.exclude_lines())
 
 
-def select_work(history: DataFrame, inputs: Inputs, process: str = S.EXTRACTION) -> tuple[str, int, DataFrame]:
+def select_work(
+    history: DataFrame, inputs: Inputs, process: str = S.EXTRACTION, next_pass: int | None = None
+) -> tuple[str, int, DataFrame]:
     """The flow, its pass number and the candidate objects."""
     if inputs.include is not None:
         return SELECTIVE, S.SELECTIVE_PASS, selective_candidates(inputs)
-    n = next_pass_value(history, process)
+    n = next_pass_value(history, process) if next_pass is None else next_pass
     if n == 0:
         return FULL, S.FULL_PASS, full_candidates(inputs)
     return RETRY, n, failed_objects(history, process, next_pass=n)
@@ -158,7 +160,7 @@ def run_retry(spark: SparkSession, store: HistoryStore, fetcher: Fetcher, proces
     The failures are read from the pass n - 1 partition only.
     """
     history = store.read(spark)
-    n = next_pass_value(history, process)
+    n = store.next_pass(spark, process)
     candidates = failed_objects(history, process, next_pass=n)
     if n == 0:
         return RunResult(RETRY, 0, run_timestamp(), empty(spark, S.HISTORY), empty(spark, _REJECTED))
@@ -168,7 +170,8 @@ def run_retry(spark: SparkSession, store: HistoryStore, fetcher: Fetcher, proces
 def run_extraction(store: HistoryStore, inputs: Inputs, fetcher: Fetcher, rejected_dir: str | None = None) -> RunResult:
     """Choose the flow from the history and include list, then run it."""
     history = store.read(inputs.spark)
-    flow, n, candidates = select_work(history, inputs)
+    n = None if inputs.include is not None else store.next_pass(inputs.spark)
+    flow, n, candidates = select_work(history, inputs, next_pass=n)
     rejected = inputs.rejected() if flow != RETRY else empty(inputs.spark, _REJECTED)
     return execute(store, candidates, fetcher, n, flow, rejected, rejected_dir=rejected_dir)
 
@@ -225,7 +228,7 @@ def retry_until_stable(
     results: list[RunResult] = []
     for _ in range(max_passes):
         history = store.read(spark)
-        n = next_pass_value(history)
+        n = store.next_pass(spark)
         if n == 0 or failed_objects(history, next_pass=n).isEmpty():
             break
         result = run_retry(spark, store, fetcher)

@@ -59,6 +59,42 @@ class HistoryStore:
         reader = spark.read.schema(S.HISTORY).format(self.fmt)
         return reader.load(self.data_path(spark)).select(*S.HISTORY_COLUMNS)
 
+    def pass_partitions(self, spark: SparkSession) -> list[int] | None:
+        """Pass numbers present as partition folders, or None for table stores."""
+        if self.table is not None:
+            return None
+        jvm = spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.data_path(spark))
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(path):
+            return []
+        found = []
+        for status in fs.listStatus(path):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith("pass_number="):
+                value = name.split("=", 1)[1]
+                if value.lstrip("-").isdigit():
+                    found.append(int(value))
+        return sorted(found)
+
+    def next_pass(self, spark: SparkSession, process: str = S.EXTRACTION) -> int:
+        """1 + the highest pass holding a row of `process`, or 0 when none does.
+
+        On a folder store the pass folders are listed and probed from the
+        highest down, each probe reading one partition until a row of the
+        process turns up, instead of scanning the whole history.
+        """
+        passes = self.pass_partitions(spark)
+        history = self.read(spark)
+        if passes is None:
+            top = history.filter(F.col("process") == F.lit(process)).agg(F.max("pass_number")).first()[0]
+            return 0 if top is None else int(top) + 1
+        for p in reversed(passes):
+            probe = read_pass(history, p).filter(F.col("process") == F.lit(process)).limit(1)
+            if not probe.isEmpty():
+                return p + 1
+        return 0
+
     # -- writing --------------------------------------------------------
     def ensure_namespace(self, spark: SparkSession) -> None:
         if self.table is None:

@@ -180,3 +180,14 @@ def test_rerun_list_round_trip(spark, snap, scratch_dir):
     want = R.persistent_failures(history).filter(~F.col("object").contains("."))
     assert bag(back) == Counter(set(bag(want)))
     assert written.count() == len(bag(want))
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_partition_probe_equals_full_scan(spark, scale, scratch_dir):
+    t = SourceTables(os.path.join(data_root(), scale))
+    store = HistoryStore(location=f"{scratch_dir}/h")
+    store.append(t.history(spark))
+    history = store.read(spark)
+    processes = [r.process for r in history.select("process").distinct().collect()] + ["no such process"]
+    for process in processes:
+        assert store.next_pass(spark, process) == H.next_pass_value(history, process)
