@@ -30,15 +30,21 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 
 def write_object_list(lines: DataFrame, path: str) -> DataFrame:
-    """Write `(object, object_type)` rows as a CSV list with a header line."""
+    """Write `(object, object_type)` rows as a CSV list with a header line.
+
+    Quotes inside values are doubled (RFC 4180), so names holding quotes or
+    commas read back unchanged.
+    """
     (
         lines.select("object", "object_type")
         .write.mode("overwrite")
         .option("header", True)
-        .option("emptyValue", "")
+        .option("escape", '"')
         .csv(path)
     )
-    return lines.sparkSession.read.csv(path, schema=S.OBJECT_LIST_CSV, header=True, enforceSchema=False)
+    return lines.sparkSession.read.csv(
+        path, schema=S.OBJECT_LIST_CSV, header=True, enforceSchema=False, escape='"'
+    )
 
 
 def failures_to_include_list(history: DataFrame) -> DataFrame:

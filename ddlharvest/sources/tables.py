@@ -107,6 +107,7 @@ def read_object_list_csv(spark: SparkSession, path: str | None) -> DataFrame:
         enforceSchema=False,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
+        escape='"',
     )
     numbered = raw.select(F.monotonically_increasing_id().alias("line_no"), "object", "object_type")
     return read_object_list(numbered)

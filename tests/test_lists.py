@@ -130,3 +130,18 @@ def test_csv_list_header_by_name_and_blank_line(spark, scratch_dir):
 
 def test_missing_list_is_empty(spark):
     assert read_object_list_csv(spark, None).count() == 0
+
+
+def test_written_list_round_trips_quotes_and_commas(spark, scratch_dir):
+    from ddlharvest.plans.outputs import write_object_list
+
+    # made-up names that need quoting in CSV
+    rows = [('d.a"b', "table"), ("d.x,y", "view"), ("d.plain", "macro")]
+    df = spark.createDataFrame(rows, S.OBJECT_LIST_CSV)
+    back = write_object_list(df, f"{scratch_dir}/list")
+    assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
+    with open(next(p for p in __import__("glob").glob(f"{scratch_dir}/list/*.csv"))) as fh:
+        text = fh.read()
+    assert text.startswith("object,object_type\n") and '"d.a""b"' in text
+    again = read_object_list_csv(spark, f"{scratch_dir}/list")
+    assert sorted((r.object, r.object_type) for r in again.collect()) == sorted(rows)
