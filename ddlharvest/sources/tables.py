@@ -113,6 +113,12 @@ def read_object_list_csv(spark: SparkSession, path: str | None) -> DataFrame:
     return read_object_list(numbered)
 
 
+def kind_predicates(column: str = "table_kind", kinds: tuple[str, ...] = ("T", "V", "M", "P", "F")) -> list[str]:
+    """One JDBC predicate per kind plus one for every other kind, covering all rows."""
+    listed = ", ".join(f"'{k}'" for k in kinds)
+    return [f"{column} = '{k}'" for k in kinds] + [f"({column} NOT IN ({listed}) OR {column} IS NULL)"]
+
+
 def read_catalog_jdbc(
     spark: SparkSession,
     url: str,

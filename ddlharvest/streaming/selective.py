@@ -112,7 +112,7 @@ class SelectiveStream:
     def appended(self) -> DataFrame:
         """The history rows this stream appended."""
         history = self.store.read(self.spark).filter(F.col("pass_number") == F.lit(S.SELECTIVE_PASS))
-        return history.join(F.broadcast(self.batches().select("timestamp")), "timestamp", "left_semi").select(
+        return history.join(self.batches().select("timestamp"), "timestamp", "left_semi").select(
             *S.HISTORY_COLUMNS
         )
 
