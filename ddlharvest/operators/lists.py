@@ -162,29 +162,37 @@ def include_exclude_conflicts(include_lines: DataFrame, exclude_lines: DataFrame
 def exclude_line_effect(exclude_lines: DataFrame, inventory: DataFrame) -> DataFrame:
     """How many inventory rows each valid exclude line removes.
 
-    Wildcards are matched against per-database counts, pre-aggregated with
-    partial aggregation, so a huge database is never joined row by row.
+    Inventory rows meet the lines through an inner join and a semi join that
+    Spark can build on the small list side, so only matching rows are counted;
+    per-database counts for wildcards are combined map-side.
     """
     valid = valid_entries(exclude_lines)
-    explicit = valid.filter(~F.col("is_wildcard"))
-    hits = explicit.join(
-        inventory.withColumn("_hit", F.lit(1)), ["db", "object", "object_type"], "left"
-    ).groupBy("line_no").agg(F.coalesce(F.sum("_hit"), F.lit(0)).cast("bigint").alias("removes"))
-    per_db = inventory.groupBy(F.lower("db").alias("db_lower")).agg(F.count(F.lit(1)).alias("_n"))
-    wild = valid.filter(F.col("is_wildcard")).withColumn("db_lower", F.lower("db"))
-    wild_hits = wild.join(per_db, "db_lower", "left").select(
-        "line_no", F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("removes")
+    explicit = valid.filter(~F.col("is_wildcard")).select("line_no", "db", "object", "object_type")
+    hits = explicit.join(inventory, ["db", "object", "object_type"]).groupBy("line_no").agg(
+        F.count(F.lit(1)).alias("_n")
     )
+    wild = valid.filter(F.col("is_wildcard")).select("line_no", F.lower("db").alias("db_lower"))
+    reached = inventory.join(wild.select("db_lower").distinct(), F.lower(inventory["db"]) == F.col("db_lower"), "left_semi")
+    per_db = reached.groupBy(F.lower("db").alias("db_lower")).agg(F.count(F.lit(1)).alias("_n"))
+    counts = hits.unionByName(wild.join(per_db, "db_lower").select("line_no", "_n"))
     raw = exclude_lines.select("line_no", "object", "object_type")
-    return raw.join(hits.unionByName(wild_hits), "line_no")
+    return (
+        raw.join(valid.select("line_no"), "line_no", "left_semi")
+        .join(counts, "line_no", "left")
+        .select("line_no", "object", "object_type", F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("removes"))
+    )
 
 
 def unmatched_includes(include_lines: DataFrame, objects: DataFrame) -> DataFrame:
-    """Valid explicit include lines that name no catalog object of that type."""
-    cat = catalog_objects(objects).select("db", "object", "object_type").distinct()
-    return explicit_entries(include_lines).join(cat, ["db", "object", "object_type"], "left_anti").select(
-        "line_no", "db", "object", "object_type"
-    )
+    """Valid explicit include lines that name no catalog object of that type.
+
+    Catalog rows are first reduced to those an include line names (a semi join
+    built on the list side), so the catalog is not shuffled to answer it.
+    """
+    explicit = explicit_entries(include_lines)
+    keys = ["db", "object", "object_type"]
+    named = catalog_objects(objects).join(explicit.select(*keys).distinct(), keys, "left_semi").distinct()
+    return explicit.join(named, keys, "left_anti").select("line_no", "db", "object", "object_type")
 
 
 def wildcard_coverage(
@@ -201,9 +209,10 @@ def wildcard_coverage(
         )
 
     wild = wild_lines(include_lines, "include").unionByName(wild_lines(exclude_lines, "exclude"))
+    cat = catalog_objects(objects)
+    reached = cat.join(wild.select("db_lower").distinct(), F.lower(cat["db"]) == F.col("db_lower"), "left_semi")
     per_db = (
-        catalog_objects(objects)
-        .dropDuplicates(["db", "object", "object_type"])
+        reached.dropDuplicates(["db", "object", "object_type"])
         .groupBy(F.lower("db").alias("db_lower"))
         .agg(F.count(F.lit(1)).alias("_n"))
     )
