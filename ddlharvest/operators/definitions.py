@@ -11,10 +11,10 @@ kind code. The outcome of one request is `(ddl_output, error_message)`:
 * otherwise the first row's text with every CR turned into LF, or `''` and an
   error when that cell is NULL. Later rows of a multi-row reply are ignored.
 
-`answers` picks the deciding reply row per object with one aggregation that
-carries the text, so the text-heavy replies are shuffled once, are reduced
-map-side for multi-row or superseded replies, and are already partitioned by
-the join key when `attach_definitions` joins the requests to them.
+`winners` picks the deciding reply row per object on narrow columns (keys,
+pass, row number, id), combined map-side before the shuffle, so an object
+with many reply rows never gathers in one task. The text then travels once,
+joined by the unique `reply_id`; it is never carried through an aggregation.
 
 A live source is asked through `fetch_remote`: one read-only statement per
 row, sent from `mapInPandas` with one connection per partition.
@@ -37,73 +37,108 @@ NULL_TEXT = "definition cell is NULL"
 _KEYS = ["_k_db", "_k_object", "_k_kind"]
 
 
-def answers(replies: DataFrame, pass_number: int) -> DataFrame:
-    """One row per requested key with the outcome of a request in that pass.
-
-    Columns: the folded key `_k_db, _k_object, _k_kind`, the deciding
-    `reply_id`, and `ddl_output`, `error_message`.
-    """
-    r = replies.filter(F.col("from_pass") <= F.lit(pass_number)).select(
+def _keyed_replies(replies: DataFrame, pass_number: int) -> DataFrame:
+    return replies.filter(F.col("from_pass") <= F.lit(pass_number)).select(
         fold("database_name").alias("_k_db"),
         fold("object_name").alias("_k_object"),
         F.col("table_kind").alias("_k_kind"),
         "from_pass",
         "row_no",
         "reply_id",
-        "reply_text",
         "error_text",
     )
-    # Smallest struct wins: newest reply set, then an error row, then an empty
-    # reply, then the first row; reply_id settles exact ties deterministically.
+
+
+def winners(replies: DataFrame, pass_number: int) -> DataFrame:
+    """The deciding reply row of each requested key: `_k_db, _k_object, _k_kind, reply_id`.
+
+    Newest reply set first, then an error row, then an empty reply, then the
+    first row; the smallest `reply_id` settles exact ties. The order is packed
+    into one long (`from_pass`, category, row number), so both steps are hash
+    aggregations over narrow columns, each combining rows map-side before its
+    shuffle: the first keeps the smallest id per (key, rank), the second the
+    id of the greatest rank per key.
+    """
     category = (
-        F.when(F.col("error_text").isNotNull(), F.lit(0))
+        F.when(F.col("error_text").isNotNull(), F.lit(2))
         .when(F.col("row_no").isNull(), F.lit(1))
-        .otherwise(F.lit(2))
+        .otherwise(F.lit(0))
     )
-    deciding = F.struct(
-        (-F.col("from_pass")).alias("neg_pass"),
-        category.alias("category"),
-        F.coalesce(F.col("row_no"), F.lit(0)).alias("row_no"),
-        F.col("reply_id").alias("reply_id"),
-        F.col("reply_text").alias("reply_text"),
-        F.col("error_text").alias("error_text"),
+    bound = 1 << 29
+    from_pass = F.least(F.greatest(F.col("from_pass"), F.lit(-bound)), F.lit(bound)).cast("long")
+    row_no = F.least(F.greatest(F.coalesce(F.col("row_no"), F.lit(0)), F.lit(0)), F.lit((1 << 31) - 1))
+    rank = (
+        from_pass * F.lit(1 << 33)
+        + category.cast("long") * F.lit(1 << 31)
+        + (F.lit((1 << 31) - 1) - row_no).cast("long")
+    )
+    per_rank = (
+        _keyed_replies(replies, pass_number)
+        .groupBy(*_KEYS, rank.alias("_rank"))
+        .agg(F.min("reply_id").alias("reply_id"))
+    )
+    return per_rank.groupBy(*_KEYS).agg(F.max_by("reply_id", "_rank").alias("reply_id"))
+
+
+def _reply_cells(replies: DataFrame, pass_number: int) -> DataFrame:
+    return replies.filter(F.col("from_pass") <= F.lit(pass_number)).select(
+        "reply_id", "row_no", "reply_text", "error_text"
     )
-    win = r.groupBy(*_KEYS).agg(F.min(deciding).alias("w"))
-    w = F.col("w")
+
+
+def _outcome() -> tuple:
+    """`ddl_output` and `error_message` of a deciding reply row."""
     ddl = (
-        F.when(w["category"] <= 1, F.lit(""))
-        .when(w["reply_text"].isNull(), F.lit(""))
-        .otherwise(normalize_newlines(w["reply_text"]))
+        F.when(F.col("error_text").isNotNull() | F.col("row_no").isNull() | F.col("reply_text").isNull(), F.lit(""))
+        .otherwise(normalize_newlines("reply_text"))
     )
     err = (
-        F.when(w["category"] == 0, w["error_text"])
-        .when(w["category"] == 1, F.lit(None).cast("string"))
-        .when(w["reply_text"].isNull(), F.lit(NULL_TEXT))
-    )
-    return win.select(
-        *_KEYS,
-        w["reply_id"].alias("reply_id"),
-        ddl.alias("ddl_output"),
-        err.alias("error_message"),
+        F.when(F.col("error_text").isNotNull(), F.col("error_text"))
+        .when(F.col("row_no").isNull(), F.lit(None).cast("string"))
+        .when(F.col("reply_text").isNull(), F.lit(NULL_TEXT))
     )
+    return ddl.alias("ddl_output"), err.alias("error_message")
+
+
+def answers(replies: DataFrame, pass_number: int) -> DataFrame:
+    """One row per requested key with the outcome of a request in that pass.
+
+    Columns: the folded key `_k_db, _k_object, _k_kind`, the deciding
+    `reply_id`, and `ddl_output`, `error_message`.
+    """
+    cells = _reply_cells(replies, pass_number)
+    return winners(replies, pass_number).join(cells, "reply_id").select(*_KEYS, "reply_id", *_outcome())
 
 
 def attach_definitions(candidates: DataFrame, replies: DataFrame, pass_number: int) -> DataFrame:
     """Every candidate row with `ddl_output` and `error_message` for that pass.
 
-    Candidates keep their columns and multiplicity; an object without a reply
-    set gets `''` and a not-found error.
+    Candidates keep their columns and multiplicity. They meet the narrow
+    winners on the folded key and then the reply cells on the unique
+    `reply_id`, so reply text is shuffled once and never carried through an
+    aggregation. An object without a reply set gets `''` and a not-found
+    error; those rows get a salted key so they spread over partitions.
     """
     keyed = candidates.withColumns(
         {"_k_db": fold("db"), "_k_object": fold("object"), "_k_kind": kind_code("object_type")}
     )
-    ans = answers(replies, pass_number).select(*_KEYS, "ddl_output", "error_message", "reply_id")
-    joined = keyed.join(ans, _KEYS, "left")
+    matched = keyed.join(winners(replies, pass_number), _KEYS, "left")
     found = F.col("reply_id").isNotNull()
+    # Requests without a reply set would all share a NULL key and land in one
+    # partition; they get a spread-out salt that no reply cell carries.
+    salt = F.when(found, F.lit(0)).otherwise(F.lit(1) + F.pmod(F.xxhash64(*_KEYS), F.lit(1024)))
+    matched = matched.withColumns({"_jk": F.coalesce(F.col("reply_id"), F.lit(0)), "_salt": salt})
+    # Zero, written over a column so the optimizer keeps the salt a join key.
+    cells = _reply_cells(replies, pass_number).withColumn("_salt", F.col("reply_id") * F.lit(0))
+    joined = matched.join(
+        cells, (matched["_jk"] == cells["reply_id"]) & (matched["_salt"] == cells["_salt"]), "left"
+    )
+    found = matched["reply_id"].isNotNull()
+    ddl, err = _outcome()
     return joined.select(
-        *candidates.columns,
-        F.when(found, F.col("ddl_output")).otherwise(F.lit("")).alias("ddl_output"),
-        F.when(found, F.col("error_message")).otherwise(F.lit(NOT_FOUND)).alias("error_message"),
+        *[matched[c] for c in candidates.columns],
+        F.when(found, ddl).otherwise(F.lit("")).alias("ddl_output"),
+        F.when(found, err).otherwise(F.lit(NOT_FOUND)).alias("error_message"),
     )
 
 
