@@ -136,7 +136,7 @@ def execute(
     if rejected_dir:
         rejected.withColumn("run_timestamp", F.lit(ts).cast("timestamp")).write.mode("append").parquet(rejected_dir)
     rows = to_history_rows(fetcher.fetch(candidates, pass_number), pass_number, process, catalog, ts)
-    store.append(rows)
+    store.append(rows, pass_number=pass_number)
     appended = read_back(store.read(spark), pass_number, ts, process)
     return RunResult(flow, pass_number, ts, appended, rejected)
 

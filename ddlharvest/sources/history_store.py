@@ -105,10 +105,26 @@ class HistoryStore:
         namespace = ".".join(f"`{p.strip('`')}`" for p in parts[:-1])
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
 
-    def append(self, rows: DataFrame, max_records_per_file: int = 1_000_000) -> None:
-        """Append stamped rows, matching columns by name, partitioned by pass."""
+    def append(
+        self, rows: DataFrame, pass_number: int | None = None, max_records_per_file: int = 1_000_000
+    ) -> None:
+        """Append stamped rows, matching columns by name, partitioned by pass.
+
+        When all rows belong to one known pass (every run's case) a folder
+        store writes them straight into that pass's partition folder, so the
+        writer needs no per-task sort by partition value.
+        """
         spark = rows.sparkSession
         out = rows.select(*[F.col(c).cast(S.HISTORY[c].dataType).alias(c) for c in S.HISTORY_COLUMNS])
+        if self.table is None and pass_number is not None:
+            (
+                out.drop("pass_number")
+                .write.mode("append")
+                .format(self.fmt)
+                .option("maxRecordsPerFile", max_records_per_file)
+                .save(f"{self.data_path(spark)}/pass_number={int(pass_number)}")
+            )
+            return
         writer = (
             out.write.mode("append")
             .format(self.fmt)

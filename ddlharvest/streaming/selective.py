@@ -96,7 +96,7 @@ class SelectiveStream:
                 rows = to_history_rows(
                     self.fetcher.fetch(candidates, S.SELECTIVE_PASS), S.SELECTIVE_PASS, timestamp=ts
                 )
-                self.store.append(rows)
+                self.store.append(rows, pass_number=S.SELECTIVE_PASS)
             wild.write.mode("append").parquet(f"{self.root}/seen_wildcards")
             wild.unpersist()
             self.spark.createDataFrame([(batch_id, ts)], BATCHES).write.mode("overwrite").parquet(
