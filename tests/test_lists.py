@@ -1,6 +1,7 @@
 """Include and exclude list rules on small hand-made lists and catalogs."""
 
 import datetime as dt
+import glob
 
 from ddlharvest import schemas as S
 from ddlharvest.operators import catalog as C
@@ -140,8 +141,9 @@ def test_written_list_round_trips_quotes_and_commas(spark, scratch_dir):
     df = spark.createDataFrame(rows, S.OBJECT_LIST_CSV)
     back = write_object_list(df, f"{scratch_dir}/list")
     assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
-    with open(next(p for p in __import__("glob").glob(f"{scratch_dir}/list/*.csv"))) as fh:
-        text = fh.read()
-    assert text.startswith("object,object_type\n") and '"d.a""b"' in text
+    parts = sorted(glob.glob(f"{scratch_dir}/list/*.csv"))
+    texts = [open(p, encoding="utf-8").read() for p in parts]
+    assert all(t.startswith("object,object_type\n") for t in texts)
+    assert any('"d.a""b"' in t for t in texts)
     again = read_object_list_csv(spark, f"{scratch_dir}/list")
     assert sorted((r.object, r.object_type) for r in again.collect()) == sorted(rows)
