@@ -15,6 +15,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.storagelevel import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -73,8 +74,16 @@ def _pipeline() -> Pipeline:
 
 
 def train_failure_model(features: DataFrame, labels: DataFrame) -> PipelineModel:
-    """Fit the model on attempted objects."""
-    return _pipeline().fit(features.join(labels, ID))
+    """Fit the model on attempted objects.
+
+    The training rows are persisted for the fit, so the indexers, the encoder
+    and every optimiser pass reuse them instead of recomputing the joins.
+    """
+    training = features.join(labels, ID).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _pipeline().fit(training)
+    finally:
+        training.unpersist()
 
 
 def score(model: PipelineModel, features: DataFrame) -> DataFrame:
@@ -84,7 +93,13 @@ def score(model: PipelineModel, features: DataFrame) -> DataFrame:
 
 
 def predict_fetch_failure(inventory: DataFrame, objects: DataFrame, history: DataFrame) -> DataFrame:
-    """Train on the history and score every inventory object."""
-    features = object_features(inventory, objects)
+    """Train on the history and score every inventory object.
+
+    The returned scores are written to the checkpoint folder first, so the
+    features are computed once for both fitting and scoring.
+    """
+    features = object_features(inventory, objects).persist(StorageLevel.MEMORY_AND_DISK)
     model = train_failure_model(features, failure_labels(history))
-    return score(model, features)
+    scored = score(model, features).checkpoint(eager=True)
+    features.unpersist()
+    return scored
