@@ -171,6 +171,10 @@ def flatten_fetch_result(spark: SparkSession, folder: str, pass_number: int = 0)
     return D.flatten_fetch_result(_t(folder).replies(spark), pass_number)
 
 
+def multi_row_replies(spark: SparkSession, folder: str, pass_number: int = 0) -> DataFrame:
+    return D.multi_row_replies(_t(folder).replies(spark), pass_number)
+
+
 def normalize_ddl_newlines(spark: SparkSession, folder: str) -> DataFrame:
     return D.normalize_ddl_newlines(_t(folder).replies(spark))
 

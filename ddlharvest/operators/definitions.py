@@ -133,6 +133,44 @@ def flatten_fetch_result(replies: DataFrame, pass_number: int = 0) -> DataFrame:
     )
 
 
+def multi_row_replies(replies: DataFrame, pass_number: int = 0) -> DataFrame:
+    """Objects whose answer in that pass spans several rows.
+
+    Only the first row of an answer becomes the definition, so these objects'
+    extracted text may be cut short. Per object: the rows of the answer, the
+    length of the first row and of all rows together (code points). Lengths
+    are taken before anything is shuffled, so no definition text moves.
+    """
+    r = replies.filter(F.col("from_pass") <= F.lit(pass_number)).select(
+        fold("database_name").alias("_k_db"),
+        fold("object_name").alias("_k_object"),
+        F.col("table_kind").alias("_k_kind"),
+        "from_pass",
+        "row_no",
+        "reply_id",
+        F.col("error_text").isNotNull().alias("_err"),
+        F.coalesce(F.length("reply_text"), F.lit(0)).cast("bigint").alias("_len"),
+        F.struct("reply_id", F.col("database_name").alias("db"), F.col("object_name").alias("object")).alias("_s"),
+    )
+    newest = r.groupBy(*_KEYS).agg(F.max("from_pass").alias("from_pass"), F.min("_s").alias("_s"))
+    answer = r.drop("_s").join(newest, [*_KEYS, "from_pass"])
+    per = answer.groupBy(*_KEYS).agg(
+        F.count("row_no").alias("rows"),
+        F.bool_or("_err").alias("_err"),
+        F.min_by("_len", F.struct(F.col("row_no").isNull(), "row_no", "reply_id")).alias("first_chars"),
+        F.sum("_len").alias("total_chars"),
+        F.first("_s").alias("_s"),
+    )
+    return per.filter((F.col("rows") >= 2) & ~F.col("_err")).select(
+        F.col("_s.db").alias("db"),
+        F.col("_s.object").alias("object"),
+        kind_label("_k_kind").alias("object_type"),
+        F.col("rows").cast("bigint").alias("rows"),
+        F.col("first_chars").cast("bigint").alias("first_chars"),
+        F.col("total_chars").cast("bigint").alias("total_chars"),
+    )
+
+
 def normalize_ddl_newlines(replies: DataFrame) -> DataFrame:
     """Reply cells with every CR turned into LF."""
     return replies.filter(F.col("reply_text").isNotNull()).select(
