@@ -162,8 +162,9 @@ def run_retry(spark: SparkSession, store: HistoryStore, fetcher: Fetcher, proces
     history = store.read(spark)
     n = store.next_pass(spark, process)
     candidates = failed_objects(history, process, next_pass=n)
-    if n == 0:
-        return RunResult(RETRY, 0, run_timestamp(), empty(spark, S.HISTORY), empty(spark, _REJECTED))
+    if n == 0 or candidates.isEmpty():
+        # nothing failed in the latest pass: append nothing, so the pass number stays
+        return RunResult(RETRY, n, run_timestamp(), empty(spark, S.HISTORY), empty(spark, _REJECTED))
     return execute(store, candidates, fetcher, n, RETRY, empty(spark, _REJECTED), process)
 
 
