@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ddlharvest import schemas as S
-from ddlharvest.functions.names import char_length
 from ddlharvest.functions.ranking import top_k
 
 
@@ -159,6 +158,3 @@ def dedup_history(history: DataFrame) -> DataFrame:
     """One row per distinct row over all ten columns; NULLs compare equal."""
     return history.select(*S.HISTORY_COLUMNS).dropDuplicates()
 
-
-def text_length(c: str = "ddl_output") -> Column:
-    return char_length(c)

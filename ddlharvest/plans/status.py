@@ -1,19 +1,20 @@
-"""An object status table kept current by upserting history writes.
-
-The status of an object is an aggregate that merges: attempts add up, the
-latest timestamp wins (a tie keeps Success if either side has it, and the
-greater pass), and the last success time is the greater one. Upserting a
-batch therefore combines the stored row with the batch's row per key.
-
-The table lives in version folders under its root; a `_current` pointer names
-the live one. Each version also stores the ids of the history writes merged
-into it, so merging a write twice changes nothing and a restarted job resumes
-after the last write it merged. Without a transactional table format this
-write-new-version-then-switch step is what makes each upsert atomic.
+"""An object status table kept current by merging history writes.
+
+The status of an object is an aggregate whose parts merge: attempts add up,
+the latest timestamp wins (a tie keeps Success if any part has it, and the
+greatest pass), and the last success time is the greatest one. Each merged
+batch of history writes therefore only writes its own partial status rows,
+as a delta folder `deltas/status/seq=<n>` with the ids of the writes it
+covers in `deltas/writes/seq=<n>`, written last as the commit mark. Reading
+folds the base and the committed deltas with the same aggregation; every
+`compact_every` batches the fold becomes a new base behind the `_current`
+pointer. A write whose id is already recorded is never merged again, so a
+rerun resumes after the last merged write and merging twice changes nothing.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,85 +34,101 @@ WRITES = T.StructType(
 )
 
 
-def combine_status(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Merge two status tables keyed by identity (a full outer join)."""
-    o = old.alias("o")
-    n = new.alias("n")
-    joined = o.join(n, ID, "full_outer")
-
-    def c(side: str, name: str) -> F.Column:
-        return F.col(f"{side}.{name}")
-
-    ot, nt = c("o", "last_time"), c("n", "last_time")
-    newer = nt.isNotNull() & (ot.isNull() | (nt > ot))
-    older = ot.isNotNull() & (nt.isNull() | (ot > nt))
-    either_ok = (c("o", "status") == S.SUCCESS) | (c("n", "status") == S.SUCCESS)
-    status = (
-        F.when(newer, c("n", "status"))
-        .when(older, c("o", "status"))
-        .otherwise(F.when(F.coalesce(either_ok, F.lit(False)), F.lit(S.SUCCESS)).otherwise(F.lit(S.FAILURE)))
+def fold_status(parts: DataFrame) -> DataFrame:
+    """Merge partial status rows per identity (associative and commutative)."""
+    ok = F.col("status") == F.lit(S.SUCCESS)
+    merged = parts.groupBy(*ID).agg(
+        F.sum("attempts").alias("attempts"),
+        F.max(F.struct(F.col("last_time").alias("t"), ok.alias("ok"))).alias("_ok"),
+        F.max(F.struct(F.col("last_time").alias("t"), F.col("last_pass").alias("p"))).alias("_p"),
+        F.max("last_success_time").alias("last_success_time"),
     )
-    last_pass = (
-        F.when(newer, c("n", "last_pass")).when(older, c("o", "last_pass")).otherwise(
-            F.greatest(c("o", "last_pass"), c("n", "last_pass"))
-        )
-    )
-    return joined.select(
+    return merged.select(
         *ID,
-        (F.coalesce(c("o", "attempts"), F.lit(0)) + F.coalesce(c("n", "attempts"), F.lit(0)))
-        .cast("bigint")
-        .alias("attempts"),
-        status.alias("status"),
-        last_pass.cast("int").alias("last_pass"),
-        F.greatest(ot, nt).alias("last_time"),
-        F.greatest(c("o", "last_success_time"), c("n", "last_success_time")).alias("last_success_time"),
+        F.col("attempts").cast("bigint").alias("attempts"),
+        F.when(F.col("_ok.ok"), F.lit(S.SUCCESS)).otherwise(F.lit(S.FAILURE)).alias("status"),
+        F.col("_p.p").cast("int").alias("last_pass"),
+        F.col("_ok.t").alias("last_time"),
+        "last_success_time",
     )
 
 
 class StatusTable:
-    """A versioned status table at `root`."""
+    """A status table at `root`: a base version plus committed delta batches."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, compact_every: int = 16) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
-
-    def _version(self) -> str | None:
-        v = read_text(self.spark, f"{self.root}/{POINTER}")
-        return v.strip() if v else None
-
-    def read(self) -> DataFrame:
-        v = self._version()
-        if v is None:
-            return empty(self.spark, S.STATUS)
-        return read_table(self.spark, f"{self.root}/{v}/status", S.STATUS)
-
-    def merged_writes(self) -> DataFrame:
-        v = self._version()
-        if v is None:
-            return empty(self.spark, WRITES)
-        return read_table(self.spark, f"{self.root}/{v}/writes", WRITES)
+        self.compact_every = max(1, compact_every)
+
+    def _pointer(self) -> tuple[str | None, int]:
+        text = read_text(self.spark, f"{self.root}/{POINTER}")
+        if not text:
+            return None, -1
+        state = json.loads(text)
+        return state["base"], int(state["covered"])
+
+    def _deltas(self, kind: str, schema: T.StructType, upto: int | None = None) -> DataFrame:
+        _, covered = self._pointer()
+        full = T.StructType([*schema.fields, T.StructField("seq", T.LongType())])
+        df = read_table(self.spark, f"{self.root}/deltas/{kind}", full).filter(F.col("seq") > F.lit(covered))
+        if upto is not None:
+            df = df.filter(F.col("seq") <= F.lit(upto))
+        return df
+
+    def _base(self, kind: str, schema: T.StructType) -> DataFrame:
+        base, _ = self._pointer()
+        if base is None:
+            return empty(self.spark, schema)
+        return read_table(self.spark, f"{self.root}/{base}/{kind}", schema)
+
+    def merged_writes(self, upto: int | None = None) -> DataFrame:
+        """Ids of every history write already merged."""
+        delta = self._deltas("writes", WRITES, upto).select(*WRITES.fieldNames())
+        return self._base("writes", WRITES).unionByName(delta)
+
+    def read(self, upto: int | None = None) -> DataFrame:
+        committed = self._deltas("writes", WRITES, upto).select("seq").distinct()
+        delta = self._deltas("status", S.STATUS, upto).join(committed, "seq", "left_semi").drop("seq")
+        return fold_status(self._base("status", S.STATUS).unionByName(delta))
+
+    def _next_seq(self) -> int:
+        _, covered = self._pointer()
+        top = self._deltas("writes", WRITES).agg(F.max("seq")).first()[0]
+        return max(covered, -1 if top is None else int(top)) + 1
 
     def upsert(self, batch_status: DataFrame, writes: DataFrame) -> None:
-        """Write the merged table and the extended write log as a new version, then switch."""
-        version = f"v-{uuid.uuid4().hex[:12]}"
-        merged = combine_status(self.read(), batch_status)
-        merged.write.mode("overwrite").parquet(f"{self.root}/{version}/status")
-        self.merged_writes().unionByName(writes).distinct().write.mode("overwrite").parquet(
-            f"{self.root}/{version}/writes"
+        """Record one batch: its partial status rows, then its write ids as the commit mark."""
+        seq = self._next_seq()
+        batch_status.select(*S.STATUS.fieldNames()).write.mode("overwrite").parquet(
+            f"{self.root}/deltas/status/seq={seq}"
         )
-        write_text(self.spark, f"{self.root}/{POINTER}", version)
+        writes.select(*WRITES.fieldNames()).write.mode("overwrite").parquet(f"{self.root}/deltas/writes/seq={seq}")
+        if (seq + 1) % self.compact_every == 0:
+            self.compact(seq)
+
+    def compact(self, upto: int) -> None:
+        """Write the fold up to delta `upto` as a new base, then switch to it."""
+        version = f"v-{uuid.uuid4().hex[:12]}"
+        self.read(upto).write.mode("overwrite").parquet(f"{self.root}/{version}/status")
+        self.merged_writes(upto).distinct().write.mode("overwrite").parquet(f"{self.root}/{version}/writes")
+        write_text(self.spark, f"{self.root}/{POINTER}", json.dumps({"base": version, "covered": upto}))
 
 
 def merge_object_status(
-    history: DataFrame, root: str, process: str = S.EXTRACTION, writes_per_batch: int = 1
+    history: DataFrame,
+    root: str,
+    process: str = S.EXTRACTION,
+    writes_per_batch: int = 1,
+    compact_every: int = 16,
 ) -> DataFrame:
-    """Upsert every not-yet-merged history write into the status table at `root`.
+    """Merge every not-yet-merged history write into the status table at `root`.
 
     Writes are merged in timestamp order, `writes_per_batch` at a time. The list
     of pending write ids (one small row per write) is the only thing collected.
     """
     spark = history.sparkSession
-    table = StatusTable(spark, root)
+    table = StatusTable(spark, root, compact_every)
     rows = of_process(history, process)
     pending = (
         rows.select("pass_number", "timestamp").distinct()

@@ -2,10 +2,11 @@
 
 The history folder is read as a file stream. Both jobs keep their aggregation
 state in Spark's state store (checkpointed, so a restart counts each row
-once), emit updated keys per micro-batch, and upsert them into a keyed result
-table. Neither uses a watermark: rows of old passes can arrive at any time and
-must still count, and the state is bounded by the number of keys (passes or
-objects), not by time.
+once), emit updated keys per micro-batch, and write them as that batch's delta
+of a keyed result table (merge on read, compacted periodically), so a batch
+costs as much as the keys it changed. Neither uses a watermark: rows of old
+passes can arrive at any time and must still count, and the state is bounded
+by the number of keys (passes or objects), not by time.
 """
 
 from __future__ import annotations
@@ -75,7 +76,7 @@ def _run_upserting(
     once: bool,
 ):
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch)
+        table.upsert(batch, batch_id)
 
     writer = (
         updates.writeStream.outputMode("update")

@@ -1,17 +1,21 @@
-"""A Parquet table upserted by key, one new version per upsert.
+"""A Parquet table kept current by key, written as per-batch deltas.
 
 Streaming jobs write their running results here from `foreachBatch`. An upsert
-replaces the stored rows whose keys appear in the update and keeps the rest;
-the new version becomes visible only when the `_current` pointer is switched.
-Replaying a micro-batch after a failure writes the same rows again, so the
-result does not change.
+writes only the batch's rows, into its own `deltas/batch_id=<n>` folder, so a
+write costs as much as the batch, not the table; replaying a batch after a
+failure overwrites the same folder with the same rows. Readers fold a base
+version and the newer deltas, keeping per key the row of the latest batch.
+Every `compact_every` batches the fold is written as a new base and the
+`_current` pointer (base folder and last batch it covers) is switched.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ddlharvest.sources.files import read_text, write_text
@@ -21,23 +25,54 @@ POINTER = "_current"
 
 
 class KeyedTable:
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, keys: list[str]) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, schema: T.StructType, keys: list[str], compact_every: int = 16
+    ) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.keys = keys
+        self.compact_every = max(1, compact_every)
+
+    def _pointer(self) -> tuple[str | None, int]:
+        text = read_text(self.spark, f"{self.root}/{POINTER}")
+        if not text:
+            return None, -1
+        state = json.loads(text)
+        return state["base"], int(state["covered"])
+
+    def _fold(self, upto: int | None = None) -> DataFrame:
+        cols = self.schema.fieldNames()
+        base_name, covered = self._pointer()
+        base = (
+            read_table(self.spark, f"{self.root}/{base_name}", self.schema)
+            if base_name
+            else empty(self.spark, self.schema)
+        ).select(*cols, F.lit(-1).cast("long").alias("batch_id"))
+        delta_schema = T.StructType([*self.schema.fields, T.StructField("batch_id", T.LongType())])
+        deltas = read_table(self.spark, f"{self.root}/deltas", delta_schema).filter(
+            F.col("batch_id") > F.lit(covered)
+        )
+        if upto is not None:
+            deltas = deltas.filter(F.col("batch_id") <= F.lit(upto))
+        rows = base.unionByName(deltas.select(*cols, "batch_id"))
+        values = [c for c in cols if c not in self.keys]
+        latest = rows.groupBy(*self.keys).agg(
+            F.max_by(F.struct(*values), "batch_id").alias("_v")
+        )
+        return latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values]).select(*cols)
 
     def read(self) -> DataFrame:
-        version = read_text(self.spark, f"{self.root}/{POINTER}")
-        if not version:
-            return empty(self.spark, self.schema)
-        return read_table(self.spark, f"{self.root}/{version.strip()}", self.schema)
+        return self._fold()
 
-    def upsert(self, updates: DataFrame) -> None:
+    def upsert(self, updates: DataFrame, batch_id: int) -> None:
         cols = self.schema.fieldNames()
-        current = self.read()
-        merged = current.join(updates.select(*self.keys), self.keys, "left_anti").select(*cols)
-        merged = merged.unionByName(updates.select(*cols))
+        updates.select(*cols).write.mode("overwrite").parquet(f"{self.root}/deltas/batch_id={int(batch_id)}")
+        if (int(batch_id) + 1) % self.compact_every == 0:
+            self.compact(int(batch_id))
+
+    def compact(self, upto: int) -> None:
+        """Write the fold up to batch `upto` as a new base, then switch to it."""
         version = f"v-{uuid.uuid4().hex[:12]}"
-        merged.write.mode("overwrite").parquet(f"{self.root}/{version}")
-        write_text(self.spark, f"{self.root}/{POINTER}", version)
+        self._fold(upto).write.mode("overwrite").parquet(f"{self.root}/{version}")
+        write_text(self.spark, f"{self.root}/{POINTER}", json.dumps({"base": version, "covered": upto}))

@@ -191,3 +191,13 @@ def test_partition_probe_equals_full_scan(spark, scale, scratch_dir):
     processes = [r.process for r in history.select("process").distinct().collect()] + ["no such process"]
     for process in processes:
         assert store.next_pass(spark, process) == H.next_pass_value(history, process)
+
+
+def test_status_merge_compacts_and_resumes(spark, snap, scratch_dir):
+    history = snap.history(spark)
+    root = f"{scratch_dir}/status"
+    want = bag(R.latest_object_status(history), S.STATUS.fieldNames())
+    first_half = history.filter(F.col("pass_number") <= 0)
+    merge_object_status(first_half, root, compact_every=2)
+    merged = merge_object_status(history, root, compact_every=2)
+    assert bag(merged, S.STATUS.fieldNames()) == want

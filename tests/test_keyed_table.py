@@ -1,0 +1,25 @@
+"""Keyed tables: per-batch deltas folded on read, compaction, replays."""
+
+from pyspark.sql import types as T
+
+from ddlharvest.streaming.keyed_table import KeyedTable
+
+SCHEMA = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
+
+
+def test_latest_batch_wins_across_compactions_and_replays(spark, scratch_dir):
+    table = KeyedTable(spark, f"{scratch_dir}/t", SCHEMA, ["k"], compact_every=2)
+    expected = {}
+    for batch in range(7):
+        rows = [(f"k{(batch * 3 + i) % 5}", batch * 10 + i) for i in range(3)]
+        table.upsert(spark.createDataFrame(rows, SCHEMA), batch)
+        expected.update(dict(rows))
+        assert dict(tuple(r) for r in table.read().collect()) == expected
+    # replaying a batch that a compaction already covers changes nothing
+    table.upsert(spark.createDataFrame([("k0", 999)], SCHEMA), 2)
+    assert dict(tuple(r) for r in table.read().collect()) == expected
+
+
+def test_empty_table_reads_with_schema(spark, scratch_dir):
+    df = KeyedTable(spark, f"{scratch_dir}/none", SCHEMA, ["k"]).read()
+    assert df.count() == 0 and df.schema == SCHEMA
