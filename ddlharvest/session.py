@@ -13,8 +13,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings this engine relies on: adaptive execution re-plans joins from
-# runtime sizes, coalesces small shuffle partitions and splits skewed ones.
+# runtime sizes, coalesces small shuffle partitions and splits skewed ones;
+# streaming state (one entry per object for status streams) lives in RocksDB
+# on local disk with changelog checkpoints rather than in executor memory.
 RECOMMENDED_CONF: dict[str, str] = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
