@@ -177,7 +177,9 @@ def run_extraction(store: HistoryStore, inputs: Inputs, fetcher: Fetcher, reject
     return execute(store, candidates, fetcher, n, flow, rejected, rejected_dir=rejected_dir)
 
 
-def resume_full_pass(store: HistoryStore, inputs: Inputs, fetcher: Fetcher) -> RunResult:
+def resume_full_pass(
+    store: HistoryStore, inputs: Inputs, fetcher: Fetcher, rejected_dir: str | None = None
+) -> RunResult:
     """Finish an interrupted pass 0: fetch only objects pass 0 has not logged."""
     history = store.read(inputs.spark)
     logged = (
@@ -187,10 +189,12 @@ def resume_full_pass(store: HistoryStore, inputs: Inputs, fetcher: Fetcher) -> R
         .distinct()
     )
     candidates = full_candidates(inputs).join(logged, S.IDENTITY, "left_anti")
-    return execute(store, candidates, fetcher, S.FULL_PASS, FULL, inputs.rejected())
+    return execute(store, candidates, fetcher, S.FULL_PASS, FULL, inputs.rejected(), rejected_dir=rejected_dir)
 
 
-def run_incremental(store: HistoryStore, inputs: Inputs, fetcher: Fetcher) -> RunResult:
+def run_incremental(
+    store: HistoryStore, inputs: Inputs, fetcher: Fetcher, rejected_dir: str | None = None
+) -> RunResult:
     """A selective pass over objects never delivered or altered since delivery."""
     history = store.read(inputs.spark)
     inventory = full_inventory(inputs.objects, inputs.databases)
@@ -200,7 +204,9 @@ def run_incremental(store: HistoryStore, inputs: Inputs, fetcher: Fetcher) -> Ru
         .distinct()
     )
     candidates = apply_exclusions(todo, inputs.exclude_lines())
-    return execute(store, candidates, fetcher, S.SELECTIVE_PASS, SELECTIVE, inputs.rejected())
+    return execute(
+        store, candidates, fetcher, S.SELECTIVE_PASS, SELECTIVE, inputs.rejected(), rejected_dir=rejected_dir
+    )
 
 
 def _failure_bag(history: DataFrame, pass_number: int) -> DataFrame:
