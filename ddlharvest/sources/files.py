@@ -51,9 +51,3 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
     return bytes(data).decode("utf-8")
 
-
-def remove_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder this process created earlier in the same run."""
-    fs, p = _fs_path(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)

@@ -1,5 +1,7 @@
 """The fetch rule, statements and the live-source fetch, on made-up replies."""
 
+from collections import Counter
+
 import pandas as pd
 import pytest
 
@@ -73,8 +75,6 @@ def test_show_statement_quotes_names(spark):
 class CountingConnection:
     """A made-up source: answers SHOW statements from a dict and counts calls."""
 
-    opened = 0
-
     def __init__(self, answers):
         self.answers = answers
         self.calls = 0
@@ -150,3 +150,46 @@ def test_fetch_remote_on_spark(spark, refuse):
     else:
         assert sorted(r.ddl_output for r in got) == sorted(f"text {i}" for i in range(20))
         assert all(r.error_message is None for r in got)
+
+
+class LoggingFactory:
+    """A made-up source that logs each connection and statement to a file."""
+
+    def __init__(self, log_path):
+        self.log_path = log_path
+
+    def __call__(self):
+        log_path = self.log_path
+        with open(log_path, "a") as fh:
+            fh.write("connect\n")
+
+        class Conn:
+            def cursor(self):
+                class Cur:
+                    def execute(self, statement):
+                        with open(log_path, "a") as fh:
+                            fh.write("execute\n")
+
+                    def fetchall(self):
+                        return [("text",)]
+
+                    def close(self):
+                        pass
+
+                return Cur()
+
+            def close(self):
+                pass
+
+        return Conn()
+
+
+def test_one_statement_per_row_and_one_connection_per_partition(spark, scratch_dir):
+    log = f"{scratch_dir}/calls.log"
+    rows = [("d", f"o{i}", "table") for i in range(50)] + [("d", "o0", "table")] * 3
+    out = D.fetch_remote(cands(spark, rows), LoggingFactory(log), partitions=4)
+    assert out.count() == 53
+    with open(log) as fh:
+        calls = Counter(line.strip() for line in fh)
+    assert calls["execute"] == 53
+    assert 1 <= calls["connect"] <= 4

@@ -60,6 +60,12 @@ def test_full_then_retries_on_empty_history(spark, snap, scratch_dir):
     history = store.read(spark)
     assert history.count() == sum(1 for _ in history.collect())
     assert sorted(r.pass_number for r in history.select("pass_number").distinct().collect()) == [0, 1, 2]
+    # a selective pass in between does not change what the next retry takes
+    sel = flows.run_extraction(store, inputs(spark, snap, include=True), fetcher)
+    assert sel.flow == "selective" and sel.pass_number == -1
+    retry = flows.run_extraction(store, inputs(spark, snap), fetcher)
+    assert retry.flow == "retry" and retry.pass_number == 3
+    assert bag(retry.rows) == previous_failures
 
 
 def test_retry_reads_one_partition(spark, snap, scratch_dir):
