@@ -43,22 +43,27 @@ def _inventory(spark: SparkSession, folder: str) -> DataFrame:
 # -- catalog ---------------------------------------------------------------
 
 def scan_source_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Every catalog row's database, name and kind exactly as stored; the input of every inventory."""
     return _scan(_t(folder).objects(spark))
 
 
 def list_databases(spark: SparkSession, folder: str) -> DataFrame:
+    """Trimmed names of the databases of kind D, once each."""
     return C.list_databases(_t(folder).databases(spark))
 
 
 def sorted_databases(spark: SparkSession, folder: str) -> DataFrame:
+    """Kind-D database names numbered in byte order (upper case before lower case)."""
     return C.sorted_databases(_t(folder).databases(spark))
 
 
 def full_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Every table, view, macro, procedure and function of every kind-D database, once each."""
     return _inventory(spark, folder)
 
 
 def list_objects_by_kind(spark: SparkSession, folder: str, kind: str = "T") -> DataFrame:
+    """The inventory rows of one kind code (T, V, M, P or F)."""
     t = _t(folder)
     return C.list_objects_by_kind(t.objects(spark), t.databases(spark), kind)
 
@@ -66,44 +71,53 @@ def list_objects_by_kind(spark: SparkSession, folder: str, kind: str = "T") -> D
 def list_database_objects(
     spark: SparkSession, folder: str, database: str = "EDW_STAGE", kinds: tuple[str, ...] = C.FETCHED_KINDS
 ) -> DataFrame:
+    """Objects of one database named ignoring case, whatever the database's kind."""
     return C.list_database_objects(_t(folder).objects(spark), database, kinds)
 
 
 def label_object_kinds(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog rows of fetched kinds with their type label; other kinds dropped."""
     return C.label_object_kinds(_t(folder).objects(spark))
 
 
 def trim_identifiers(spark: SparkSession, folder: str) -> DataFrame:
+    """Every catalog row with its names stripped of padding spaces."""
     return C.trim_identifiers(_t(folder).objects(spark))
 
 
 def union_object_kinds(spark: SparkSession, folder: str) -> DataFrame:
+    """The five per-kind inventories combined by column name; equals the full inventory."""
     t = _t(folder)
     objects, databases = t.objects(spark), t.databases(spark)
     return C.union_object_kinds(C.list_objects_by_kind(objects, databases, k) for k in C.FETCHED_KINDS)
 
 
 def inventory_by_database(spark: SparkSession, folder: str) -> DataFrame:
+    """Per catalog database, distinct objects by kind, zeros for empty databases."""
     t = _t(folder)
     return C.inventory_by_database(t.databases(spark), t.objects(spark))
 
 
 def risky_object_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Names that need care when quoted, listed, split or moved, with the reason flags."""
     return C.risky_object_names(_t(folder).objects(spark))
 
 
 # -- object lists ------------------------------------------------------------
 
 def read_object_list(spark: SparkSession, folder: str, which: str | None = "exclude") -> DataFrame:
+    """A list's lines as stored, without blank lines; no list gives an empty one."""
     lines = _t(folder).lines(spark, which) if which else None
     return _read_list(lines, spark)
 
 
 def parse_object_list(spark: SparkSession, folder: str, which: str = "include") -> DataFrame:
+    """Each list line split at its first dot into trimmed database, name and type."""
     return L.parse_object_list(_t(folder).lines(spark, which))
 
 
 def rejected_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of both lists that select nothing, with the first failing reason."""
     t = _t(folder)
     return L.rejected_entries(t.lines(spark, "include"), "include").unionByName(
         L.rejected_entries(t.lines(spark, "exclude"), "exclude")
@@ -111,81 +125,100 @@ def rejected_entries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def filter_by_type(spark: SparkSession, folder: str, which: str = "include", object_type: str = "table") -> DataFrame:
+    """Valid explicit entries of one type, as written."""
     return L.filter_by_type(_t(folder).lines(spark, which), object_type)
 
 
 def wildcard_databases(spark: SparkSession, folder: str, which: str = "include") -> DataFrame:
+    """Distinct lower-case databases named by whole-database entries."""
     return L.wildcard_databases(_t(folder).lines(spark, which))
 
 
 def expand_wildcards(spark: SparkSession, folder: str, which: str = "include") -> DataFrame:
+    """Catalog objects of the databases that whole-database entries name, once each."""
     t = _t(folder)
     return L.expand_wildcards(t.lines(spark, which), t.objects(spark))
 
 
 def union_list_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """Wildcard expansions and explicit include entries, duplicates kept, with their origin."""
     t = _t(folder)
     return L.union_list_entries(t.lines(spark, "include"), t.objects(spark))
 
 
 def resolve_inclusions(spark: SparkSession, folder: str) -> DataFrame:
+    """The concrete objects a selective run considers, duplicates kept."""
     t = _t(folder)
     return L.resolve_list(t.lines(spark, "include"), t.objects(spark))
 
 
 def resolve_exclusions(spark: SparkSession, folder: str) -> DataFrame:
+    """The concrete objects and entries the exclude list names, duplicates kept."""
     t = _t(folder)
     return L.resolve_list(t.lines(spark, "exclude"), t.objects(spark))
 
 
 def apply_exclusions(spark: SparkSession, folder: str) -> DataFrame:
+    """The full inventory less what the exclude list removes."""
     return L.apply_exclusions(_inventory(spark, folder), _t(folder).lines(spark, "exclude"))
 
 
 def include_exclude_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Included objects the exclude list removes, and by which kind of entry."""
     t = _t(folder)
     return L.include_exclude_conflicts(t.lines(spark, "include"), t.lines(spark, "exclude"), t.objects(spark))
 
 
 def exclude_line_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """How many inventory objects each valid exclude line removes."""
     return L.exclude_line_effect(_t(folder).lines(spark, "exclude"), _inventory(spark, folder))
 
 
 def unmatched_includes(spark: SparkSession, folder: str) -> DataFrame:
+    """Explicit include entries naming no catalog object of that type."""
     t = _t(folder)
     return L.unmatched_includes(t.lines(spark, "include"), t.objects(spark))
 
 
 def wildcard_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per list and whole-database entry: lines, objects reached, database kind."""
     t = _t(folder)
-    return L.wildcard_coverage(t.lines(spark, "include"), t.lines(spark, "exclude"), t.databases(spark), t.objects(spark))
+    return L.wildcard_coverage(
+        t.lines(spark, "include"), t.lines(spark, "exclude"), t.databases(spark), t.objects(spark)
+    )
 
 
 # -- definitions -------------------------------------------------------------
 
 def attach_ddl(spark: SparkSession, folder: str, pass_number: int = 0) -> DataFrame:
+    """Every inventory object with its definition or fetch error in a pass, from the recorded replies."""
     return D.attach_definitions(_inventory(spark, folder), _t(folder).replies(spark), pass_number)
 
 
 def flatten_fetch_result(spark: SparkSession, folder: str, pass_number: int = 0) -> DataFrame:
+    """Each answered object's definition and error as separate columns."""
     return D.flatten_fetch_result(_t(folder).replies(spark), pass_number)
 
 
 def multi_row_replies(spark: SparkSession, folder: str, pass_number: int = 0) -> DataFrame:
+    """Objects whose answer spans several rows, so the kept first row may be cut short."""
     return D.multi_row_replies(_t(folder).replies(spark), pass_number)
 
 
 def normalize_ddl_newlines(spark: SparkSession, folder: str) -> DataFrame:
+    """Reply cells with every CR turned into LF."""
     return D.normalize_ddl_newlines(_t(folder).replies(spark))
 
 
 def build_show_statement(spark: SparkSession, folder: str) -> DataFrame:
+    """The quoted SHOW statement that asks the source for each inventory object."""
     return D.build_show_statement(_inventory(spark, folder))
 
 
 def stamp_run_metadata(
     spark: SparkSession, folder: str, pass_number: int = 0, process: str = S.EXTRACTION, catalog: str = ""
 ) -> DataFrame:
+    """Fetched rows stamped with pass, process, catalog and one run timestamp."""
     fetched = attach_ddl(spark, folder, pass_number)
     return H.stamp_run_metadata(fetched, pass_number, process, catalog)
 
@@ -198,6 +231,7 @@ def plan_full_pass(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def definition_drift(spark: SparkSession, folder: str, pass_number: int = 3) -> DataFrame:
+    """Latest extractions whose current source definition changed or is unavailable."""
     t = _t(folder)
     return R.definition_drift(t.history(spark), t.replies(spark), pass_number)
 
@@ -205,22 +239,27 @@ def definition_drift(spark: SparkSession, folder: str, pass_number: int = 3) ->
 # -- history -----------------------------------------------------------------
 
 def read_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored history row with the declared schema."""
     return _t(folder).history(spark)
 
 
 def classify_result(spark: SparkSession, folder: str) -> DataFrame:
+    """Every history row with Success or Failure derived from its error alone."""
     return H.classify_result(_t(folder).history(spark))
 
 
 def next_pass_number(spark: SparkSession, folder: str, process: str = S.EXTRACTION) -> DataFrame:
+    """The next pass number of a process: highest pass plus one, or 0."""
     return H.next_pass_number(_t(folder).history(spark), process)
 
 
 def failed_objects(spark: SparkSession, folder: str, process: str = S.EXTRACTION) -> DataFrame:
+    """Failures of the latest pass, which the next retry fetches again."""
     return H.failed_objects(_t(folder).history(spark), process)
 
 
 def select_work(spark: SparkSession, folder: str, use_include: bool = False) -> DataFrame:
+    """The flow, pass number and candidate objects the next run would take."""
     t = _t(folder)
     inputs = flows.Inputs(
         t.objects(spark), t.databases(spark),
@@ -231,76 +270,94 @@ def select_work(spark: SparkSession, folder: str, use_include: bool = False) ->
 
 
 def preview_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The first ten history rows in a fixed order, numbered."""
     return H.preview_history(_t(folder).history(spark))
 
 
 def ddl_size_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Size of the latest definitions per database and object type."""
     return R.ddl_size_profile(_t(folder).history(spark))
 
 
 def largest_definitions(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty objects with the longest latest definitions."""
     return R.largest_definitions(_t(folder).history(spark))
 
 
 def stage_backlog(spark: SparkSession, folder: str, stage: str = S.TRANSPILE) -> DataFrame:
+    """Objects done by the previous migration stage but not yet by this one."""
     return R.stage_backlog(_t(folder).history(spark), stage)
 
 
 def migration_progress(spark: SparkSession, folder: str) -> DataFrame:
+    """Per inventory database: objects and how many each stage completed."""
     return R.migration_progress(_inventory(spark, folder), _t(folder).history(spark))
 
 
 def hollow_successes(spark: SparkSession, folder: str) -> DataFrame:
+    """Extraction rows marked Success that carry no text."""
     return R.hollow_successes(_t(folder).history(spark))
 
 
 def pass_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per process and pass: rows, successes, failures, objects, time span."""
     return R.pass_summary(_t(folder).history(spark))
 
 
 def history_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per history write, flagging writes older than a later pass."""
     return R.history_runs(_t(folder).history(spark))
 
 
 def latest_object_status(spark: SparkSession, folder: str, process: str = S.EXTRACTION) -> DataFrame:
+    """Current status of every object a process has attempted."""
     return R.latest_object_status(_t(folder).history(spark), process)
 
 
 def persistent_failures(spark: SparkSession, folder: str, process: str = S.EXTRACTION) -> DataFrame:
+    """Objects attempted but never extracted, with the last error."""
     return R.persistent_failures(_t(folder).history(spark), process)
 
 
 def failure_reasons(spark: SparkSession, folder: str, process: str = S.EXTRACTION) -> DataFrame:
+    """Failures per pass, type and grouped error reason."""
     return R.failure_reasons(_t(folder).history(spark), process)
 
 
 def never_extracted(spark: SparkSession, folder: str) -> DataFrame:
+    """Inventory objects the extraction has never delivered, with their attempts."""
     return R.never_extracted(_inventory(spark, folder), _t(folder).history(spark))
 
 
 def stale_extractions(spark: SparkSession, folder: str) -> DataFrame:
+    """Inventory objects altered after their latest successful extraction."""
     t = _t(folder)
     return R.stale_extractions(_inventory(spark, folder), t.objects(spark), t.history(spark))
 
 
 def dropped_objects(spark: SparkSession, folder: str) -> DataFrame:
+    """History objects the catalog no longer lists."""
     t = _t(folder)
     return R.dropped_objects(t.history(spark), t.objects(spark))
 
 
 def duplicate_attempts(spark: SparkSession, folder: str) -> DataFrame:
+    """Objects attempted more than once within one pass, and whether the rows are exact copies."""
     return R.duplicate_attempts(_t(folder).history(spark))
 
 
 def approx_ddl_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, p90 and p99 definition length per object type."""
     return R.approx_ddl_length_quantiles(_t(folder).history(spark))
 
 
 def approx_distinct_definitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate number of distinct definition texts per object type."""
     return R.approx_distinct_definitions(_t(folder).history(spark))
 
 
 def predict_fetch_failure(spark: SparkSession, folder: str) -> DataFrame:
+    """Each inventory object's estimated chance of a failed fetch."""
     t = _t(folder)
     return _predict(_inventory(spark, folder), t.objects(spark), t.history(spark))
 
