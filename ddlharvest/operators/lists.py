@@ -25,6 +25,12 @@ from ddlharvest.sources.tables import read_object_list
 REASONS = ("no_dot", "extra_dot", "empty_part", "bad_type")
 
 
+def _wild_key(c, ignore_case: bool):
+    """How a wildcard's database is compared: folded to lower case by default."""
+    c = F.col(c) if isinstance(c, str) else c
+    return F.lower(c) if ignore_case else c
+
+
 def _split(lines: DataFrame) -> DataFrame:
     """Non-blank lines with parsed parts and the validity reason (NULL if valid)."""
     t = trim_spaces("object")
@@ -86,62 +92,63 @@ def filter_by_type(lines: DataFrame, object_type: str = "table") -> DataFrame:
     )
 
 
-def wildcard_databases(lines: DataFrame) -> DataFrame:
-    """Distinct lower-case databases named by valid `db.*` lines."""
+def wildcard_databases(lines: DataFrame, ignore_case: bool = True) -> DataFrame:
+    """Distinct databases named by valid `db.*` lines, lower-cased unless `ignore_case` is off."""
     return (
         valid_entries(lines)
         .filter(F.col("is_wildcard"))
-        .select(F.lower("db").alias("db_lower"))
+        .select(_wild_key("db", ignore_case).alias("db_lower"))
         .dropDuplicates(["db_lower"])
     )
 
 
-def expand_wildcards(lines: DataFrame, objects: DataFrame) -> DataFrame:
+def expand_wildcards(lines: DataFrame, objects: DataFrame, ignore_case: bool = True) -> DataFrame:
     """Catalog objects (five kinds, any database kind) of the wildcard databases.
 
-    A semi join on the folded database name; each object appears once however
-    many wildcards reach it.
+    A semi join on the (by default folded) database name; each object appears
+    once however many wildcards reach it.
     """
-    wild = wildcard_databases(lines)
+    wild = wildcard_databases(lines, ignore_case)
     cat = catalog_objects(objects)
     return (
-        cat.join(wild, F.lower(cat["db"]) == wild["db_lower"], "left_semi")
+        cat.join(wild, _wild_key(cat["db"], ignore_case) == wild["db_lower"], "left_semi")
         .dropDuplicates(["db", "object", "object_type"])
     )
 
 
-def union_list_entries(lines: DataFrame, objects: DataFrame) -> DataFrame:
+def union_list_entries(lines: DataFrame, objects: DataFrame, ignore_case: bool = True) -> DataFrame:
     """Wildcard expansions and valid explicit lines, duplicates kept."""
-    expanded = expand_wildcards(lines, objects).withColumn("origin", F.lit("wildcard"))
+    expanded = expand_wildcards(lines, objects, ignore_case).withColumn("origin", F.lit("wildcard"))
     explicit = explicit_entries(lines).select(
         "db", "object", "object_type", F.lit("explicit").alias("origin")
     )
     return expanded.unionByName(explicit)
 
 
-def resolve_list(lines: DataFrame, objects: DataFrame) -> DataFrame:
+def resolve_list(lines: DataFrame, objects: DataFrame, ignore_case: bool = True) -> DataFrame:
     """The concrete `(db, object, object_type)` rows a list names."""
-    return union_list_entries(lines, objects).drop("origin")
+    return union_list_entries(lines, objects, ignore_case).drop("origin")
 
 
-def exclusion_sets(exclude_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Distinct explicit identities and lower-case wildcard databases to exclude."""
+def exclusion_sets(exclude_lines: DataFrame, ignore_case: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Distinct explicit identities and wildcard databases to exclude."""
     valid = valid_entries(exclude_lines)
     explicit = valid.filter(~F.col("is_wildcard")).select("db", "object", "object_type").distinct()
-    wild = valid.filter(F.col("is_wildcard")).select(F.lower("db").alias("db_lower")).distinct()
+    wild = valid.filter(F.col("is_wildcard")).select(_wild_key("db", ignore_case).alias("db_lower")).distinct()
     return explicit, wild
 
 
-def apply_exclusions(candidates: DataFrame, exclude_lines: DataFrame) -> DataFrame:
+def apply_exclusions(candidates: DataFrame, exclude_lines: DataFrame, ignore_case: bool = True) -> DataFrame:
     """Candidates less those an exclude line names.
 
     Two equi anti joins: explicit entries on `(db, object, object_type)`
-    case-sensitively, wildcards on the folded database. Candidate duplicates
-    are kept. Writing it as one join with `OR` would plan a nested loop.
+    case-sensitively, wildcards on the database, folded unless `ignore_case`
+    is off. Candidate duplicates are kept. Writing it as one join with `OR`
+    would plan a nested loop.
     """
-    explicit, wild = exclusion_sets(exclude_lines)
+    explicit, wild = exclusion_sets(exclude_lines, ignore_case)
     kept = candidates.join(explicit, ["db", "object", "object_type"], "left_anti")
-    return kept.join(wild, F.lower(kept["db"]) == wild["db_lower"], "left_anti")
+    return kept.join(wild, _wild_key(kept["db"], ignore_case) == wild["db_lower"], "left_anti")
 
 
 def include_exclude_conflicts(include_lines: DataFrame, exclude_lines: DataFrame, objects: DataFrame) -> DataFrame:

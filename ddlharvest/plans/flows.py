@@ -56,12 +56,17 @@ _REJECTED = T.StructType(
 
 @dataclass(frozen=True)
 class Inputs:
-    """What a run reads besides the history. `include` None means no list given."""
+    """What a run reads besides the history. `include` None means no list given.
+
+    `wildcards_ignore_case` says how `db.*` entries match database names; the
+    source's own rule is not known, so ignoring case is the default.
+    """
 
     objects: DataFrame
     databases: DataFrame
     include: DataFrame | None = None
     exclude: DataFrame | None = None
+    wildcards_ignore_case: bool = True
 
     @property
     def spark(self) -> SparkSession:
@@ -92,12 +97,14 @@ class RunResult:
 
 
 def full_candidates(inputs: Inputs) -> DataFrame:
-    return apply_exclusions(full_inventory(inputs.objects, inputs.databases), inputs.exclude_lines())
+    inventory = full_inventory(inputs.objects, inputs.databases)
+    return apply_exclusions(inventory, inputs.exclude_lines(), inputs.wildcards_ignore_case)
 
 
 def selective_candidates(inputs: Inputs) -> DataFrame:
     include = inputs.include if inputs.include is not None else empty(inputs.spark, S.OBJECT_LIST_LINES)
-    return apply_exclusions(resolve_list(include, inputs.objects), inputs.exclude_lines())
+    resolved = resolve_list(include, inputs.objects, inputs.wildcards_ignore_case)
+    return apply_exclusions(resolved, inputs.exclude_lines(), inputs.wildcards_ignore_case)
 
 
 def select_work(
@@ -203,7 +210,7 @@ def run_incremental(
         .unionByName(stale_extractions(inventory, inputs.objects, history).select(*S.IDENTITY))
         .distinct()
     )
-    candidates = apply_exclusions(todo, inputs.exclude_lines())
+    candidates = apply_exclusions(todo, inputs.exclude_lines(), inputs.wildcards_ignore_case)
     return execute(
         store, candidates, fetcher, S.SELECTIVE_PASS, SELECTIVE, inputs.rejected(), rejected_dir=rejected_dir
     )

@@ -147,3 +147,13 @@ def test_written_list_round_trips_quotes_and_commas(spark, scratch_dir):
     assert any('"d.a""b"' in t for t in texts)
     again = read_object_list_csv(spark, f"{scratch_dir}/list")
     assert sorted((r.object, r.object_type) for r in again.collect()) == sorted(rows)
+
+
+def test_wildcards_can_match_case_sensitively(spark):
+    cat = objects(spark, [("d", "t", "T"), ("D", "u", "T")])
+    inv = C.catalog_objects(cat)
+    excl = lines(spark, [("D.*", None)])
+    assert sorted(tuple(r) for r in L.apply_exclusions(inv, excl, ignore_case=False).collect()) == [("d", "t", "table")]
+    assert L.apply_exclusions(inv, excl).count() == 0
+    inc = lines(spark, [("d.*", None)])
+    assert [tuple(r) for r in L.resolve_list(inc, cat, ignore_case=False).collect()] == [("d", "t", "table")]
