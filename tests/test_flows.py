@@ -207,3 +207,27 @@ def test_status_merge_compacts_and_resumes(spark, snap, scratch_dir):
     merge_object_status(first_half, root, compact_every=2)
     merged = merge_object_status(history, root, compact_every=2)
     assert bag(merged, S.STATUS.fieldNames()) == want
+
+
+def test_excluding_a_failed_object_does_not_stop_its_retry(spark, scratch_dir):
+    # made-up catalog and replies: d.t fails until pass 1, d.u always succeeds
+    ts = dt.datetime(2024, 1, 1)
+    objects = spark.createDataFrame(
+        [("d", n, "T", i, "me", ts, ts, None, None, None) for i, n in enumerate(["t", "u"])], S.SOURCE_OBJECTS
+    )
+    databases = spark.createDataFrame([("d", "D", "owner", ts, 0, None)], S.SOURCE_DATABASES)
+    replies = spark.createDataFrame(
+        [
+            (1, "d", "t", "T", -1, None, None, "transient"),
+            (2, "d", "t", "T", 1, 1, "CREATE TABLE d.t", None),
+            (3, "d", "u", "T", -1, 1, "CREATE TABLE d.u", None),
+        ],
+        S.SOURCE_REPLIES,
+    )
+    fetcher = RecordedReplies(replies)
+    store = HistoryStore(location=f"{scratch_dir}/h")
+    full = flows.run_extraction(store, flows.Inputs(objects, databases), fetcher)
+    assert {(r.object, r.result) for r in full.rows.collect()} == {("t", "Failure"), ("u", "Success")}
+    exclude = spark.createDataFrame([(1, "d.t", "table")], S.OBJECT_LIST_LINES)
+    retry = flows.run_extraction(store, flows.Inputs(objects, databases, exclude=exclude), fetcher)
+    assert retry.flow == "retry" and [(r.object, r.result) for r in retry.rows.collect()] == [("t", "Success")]
