@@ -1,8 +1,8 @@
 """Positions in a global order without funnelling rows through one task.
 
 `with_positions` numbers all rows 1..n: rows are range-partitioned by the
-order, materialised once with their partition id, and each partition adds the
-row counts of the partitions before it (one small row per partition). `top_k`
+order, sorted and materialised once, and each row's position is the row count
+of the partitions before it plus its index inside its own partition. `top_k`
 keeps only the first k rows, which Spark selects per partition before merging.
 """
 
@@ -23,27 +23,32 @@ def _order_cols(order: Sequence[str | Column]) -> list[Column]:
 
 
 def with_positions(df: DataFrame, order: Sequence[str | Column], name: str = "position") -> DataFrame:
-    """All rows of `df` with a 1-based position in the given order."""
+    """All rows of `df` with a 1-based position in the given order.
+
+    Rows are range-partitioned by the order, sorted inside each partition and
+    checkpointed, which fixes both. `monotonically_increasing_id` then holds
+    each row's partition (upper bits) and index within it (lower 33 bits), so
+    a position is the row count of the earlier partitions plus that index: no
+    further shuffle, and only one small row per partition is broadcast.
+    """
     spark = df.sparkSession
     work_dir(spark)
     cols = _order_cols(order)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
-        df.repartitionByRange(parts, *cols)
-        .sortWithinPartitions(*cols)
-        .withColumn(_PART, F.spark_partition_id())
-        .checkpoint(eager=True)
+    ranged = df.repartitionByRange(parts, *cols).sortWithinPartitions(*cols).checkpoint(eager=True)
+    numbered = ranged.withColumn("_ddlh_id", F.monotonically_increasing_id()).withColumn(
+        _PART, F.shiftright(F.col("_ddlh_id"), 33)
     )
-    counts = ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_n"))
+    counts = numbered.groupBy(_PART).agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         _PART,
-        (F.sum("_n").over(Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
+        F.sum("_n").over(Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)).alias("_off"),
     )
-    local = Window.partitionBy(_PART).orderBy(*cols)
+    index = F.col("_ddlh_id").bitwiseAND(F.lit((1 << 33) - 1))
     return (
-        ranged.join(F.broadcast(offsets), _PART)
-        .withColumn(name, (F.coalesce(F.col("_off"), F.lit(0)) + F.row_number().over(local)).cast("int"))
-        .drop(_PART, "_off")
+        numbered.join(F.broadcast(offsets), _PART)
+        .withColumn(name, (F.coalesce(F.col("_off"), F.lit(0)) + index + F.lit(1)).cast("int"))
+        .drop(_PART, "_off", "_ddlh_id")
     )
 
 
