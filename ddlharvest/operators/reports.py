@@ -19,7 +19,7 @@ from ddlharvest.functions.names import char_length, error_reason, kind_label, li
 from ddlharvest.functions.ranking import top_k
 from ddlharvest.operators.catalog import FETCHED_KINDS, catalog_objects
 from ddlharvest.operators.definitions import attach_definitions
-from ddlharvest.operators.history import latest_successes, of_process
+from ddlharvest.operators.history import extraction_successes, latest_successes, of_process
 
 ID = S.IDENTITY
 
@@ -49,10 +49,25 @@ def ddl_size_profile(history: DataFrame) -> DataFrame:
 
 
 def largest_definitions(history: DataFrame, k: int = 20) -> DataFrame:
-    """The `k` objects with the longest latest definitions, with line counts."""
-    latest = latest_successes(history, with_text=True).withColumn("lines", line_count("ddl_output"))
+    """The `k` objects with the longest latest definitions, with line counts.
+
+    The ranking needs only lengths, so it runs on narrow columns; text is read
+    back for the k winners alone (a broadcast bounded by k) to count lines,
+    taking the smallest text when equal-length rows tie.
+    """
+    latest = latest_successes(history, with_text=False)
     order = [F.col("chars").desc(), F.col("db").asc(), F.col("object").asc(), F.col("object_type").asc()]
-    return top_k(latest, order, k).select("position", *ID, "chars", "lines")
+    top = top_k(latest, order, k)
+    at = [*ID, "timestamp", "pass_number"]
+    rows = extraction_successes(history).join(F.broadcast(top.select(*at)), at, "left_semi")
+    text = rows.groupBy(*ID).agg(
+        F.min(
+            F.struct((-F.coalesce(F.length("ddl_output"), F.lit(-1))).alias("neg_len"), F.col("ddl_output").alias("t"))
+        ).alias("_b")
+    )
+    return top.join(F.broadcast(text), ID).select(
+        "position", *ID, "chars", line_count(F.col("_b.t")).alias("lines")
+    )
 
 
 def stage_backlog(history: DataFrame, stage: str = S.TRANSPILE) -> DataFrame:
