@@ -231,3 +231,15 @@ def test_excluding_a_failed_object_does_not_stop_its_retry(spark, scratch_dir):
     exclude = spark.createDataFrame([(1, "d.t", "table")], S.OBJECT_LIST_LINES)
     retry = flows.run_extraction(store, flows.Inputs(objects, databases, exclude=exclude), fetcher)
     assert retry.flow == "retry" and [(r.object, r.result) for r in retry.rows.collect()] == [("t", "Success")]
+
+
+def test_compaction_after_runs_keeps_every_row(spark, snap, scratch_dir):
+    store = HistoryStore(location=f"{scratch_dir}/h")
+    fetcher = RecordedReplies(snap.replies(spark))
+    flows.run_full(store, inputs(spark, snap), fetcher)
+    flows.run_retry(spark, store, fetcher)
+    flows.run_selective(store, inputs(spark, snap, include=True), fetcher)
+    before = bag(store.read(spark), S.HISTORY_COLUMNS)
+    after = compaction.compact_history(spark, store, records_per_file=50)
+    assert bag(after, S.HISTORY_COLUMNS) == before
+    assert store.next_pass(spark) == H.next_pass_value(after)
