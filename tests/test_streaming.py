@@ -73,3 +73,19 @@ def test_selective_stream_equals_batch_run(spark, snap, scratch_dir):
     # restarting on the same checkpoint finds nothing new and fetches nothing twice
     stream_selective_extraction(spark, src, job, f"{scratch_dir}/ck", max_files_per_trigger=1)
     assert bag(job.appended(), cols) == bag(appended, cols)
+
+
+def test_replayed_batch_is_not_fetched_twice(spark, snap, scratch_dir):
+    store = HistoryStore(location=f"{scratch_dir}/h")
+    job = SelectiveStream(
+        spark, store, snap.objects(spark), snap.lines(spark, "exclude"), RecordedReplies(snap.replies(spark)),
+        f"{scratch_dir}/state",
+    )
+    batch = snap.lines(spark, "include")
+    job.process(batch, 0)
+    first = store.read(spark).count()
+    assert first > 0
+    # the same batch again, as after a failure before the stream recorded it
+    job.process(batch, 0)
+    assert store.read(spark).count() == first
+    assert job.batches().count() == 1
