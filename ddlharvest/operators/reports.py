@@ -322,7 +322,8 @@ def check_history_invariants(history: DataFrame) -> DataFrame:
         )
     )
     keys = ["process", "pass_number", *ID]
-    per_row = history.select(*keys, F.explode(row_rules).alias("rule"))
+    one = F.lit(1).cast("bigint").alias("_w")
+    per_row = history.select(*keys, F.explode(row_rules).alias("rule"), one)
 
     retries = of_process(history, S.EXTRACTION).filter(F.col("pass_number") >= 1)
     failed_before = (
@@ -332,13 +333,15 @@ def check_history_invariants(history: DataFrame) -> DataFrame:
         .distinct()
     )
     orphans = retries.join(failed_before, [*ID, "pass_number"], "left_anti").select(
-        *keys, F.lit("orphan_retry").alias("rule")
+        *keys, F.lit("orphan_retry").alias("rule"), one
     )
+    # a group of copies counts as many offending rows as it has copies, without
+    # expanding it into one row per copy
     repeated = repeated_rows(history).select(
-        *keys, F.explode(F.array_repeat(F.lit("repeated_row"), F.col("copies").cast("int"))).alias("rule")
+        *keys, F.lit("repeated_row").alias("rule"), F.col("copies").cast("bigint").alias("_w")
     )
     flagged = per_row.unionByName(orphans).unionByName(repeated)
-    return flagged.groupBy("rule", *keys).agg(F.count(F.lit(1)).alias("rows"))
+    return flagged.groupBy("rule", *keys).agg(F.sum("_w").alias("rows"))
 
 
 def approx_ddl_length_quantiles(history: DataFrame, accuracy: int = 10000) -> DataFrame:
