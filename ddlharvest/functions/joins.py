@@ -1,24 +1,21 @@
-"""Broadcasting a join side only after its size has been checked."""
+"""Materialising a join side so that Spark knows its true size."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from ddlharvest.session import work_dir
+from ddlharvest.session import fresh_dir
 
-# Rows a checked side may hold and still be broadcast to every executor.
-MAX_BROADCAST_ROWS = 2_000_000
 
-
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """`df` materialised once in the checkpoint folder, broadcast if it is small.
+def sized(df: DataFrame) -> DataFrame:
+    """`df` written once to the shared work folder and read back.
 
     A side derived from a large table carries the large table's size estimate,
-    so Spark would shuffle the other side even when this one turns out tiny.
-    Counting the materialised rows proves the bound; beyond it the plain
-    (shuffle) join is kept.
+    so Spark would shuffle the other side even when this one turns out tiny. The
+    written files have a known size in bytes, by which Spark itself chooses
+    between a broadcast and a shuffle.
     """
-    work_dir(df.sparkSession)
-    saved = df.checkpoint(eager=True)
-    return F.broadcast(saved) if saved.count() <= max_rows else saved
+    spark = df.sparkSession
+    path = fresh_dir(spark, "side")
+    df.write.parquet(path)
+    return spark.read.parquet(path)

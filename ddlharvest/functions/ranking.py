@@ -23,7 +23,7 @@ def _order_cols(order: Sequence[str | Column]) -> list[Column]:
 
 
 def with_positions(df: DataFrame, order: Sequence[str | Column], name: str = "position") -> DataFrame:
-    """All rows of `df` with a 1-based position in the given order.
+    """All rows of `df` with a 1-based bigint position in the given order.
 
     Rows are range-partitioned by the order, sorted inside each partition and
     checkpointed, which fixes both. `monotonically_increasing_id` then holds
@@ -47,7 +47,7 @@ def with_positions(df: DataFrame, order: Sequence[str | Column], name: str = "po
     index = F.col("_ddlh_id").bitwiseAND(F.lit((1 << 33) - 1))
     return (
         numbered.join(F.broadcast(offsets), _PART)
-        .withColumn(name, (F.coalesce(F.col("_off"), F.lit(0)) + index + F.lit(1)).cast("int"))
+        .withColumn(name, F.coalesce(F.col("_off"), F.lit(0)) + index + F.lit(1))
         .drop(_PART, "_off", "_ddlh_id")
     )
 

@@ -31,7 +31,7 @@ def list_databases(databases: DataFrame, kind: str = "D") -> DataFrame:
 def sorted_databases(databases: DataFrame) -> DataFrame:
     """Kind-D database names with their 1-based position in byte order."""
     names = list_databases(databases)
-    return with_positions(names, ["database_name"]).select("position", "database_name")
+    return with_positions(names, ["database_name"]).select(F.col("position").cast("int"), "database_name")
 
 
 def catalog_objects(objects: DataFrame, kinds: Iterable[str] = FETCHED_KINDS) -> DataFrame:

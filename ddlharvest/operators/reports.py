@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ddlharvest import schemas as S
-from ddlharvest.functions.joins import broadcast_if_small
+from ddlharvest.functions.joins import sized
 from ddlharvest.functions.names import char_length, error_reason, kind_label, line_count, trim_spaces
 from ddlharvest.functions.ranking import top_k
 from ddlharvest.operators.catalog import FETCHED_KINDS, catalog_objects
@@ -265,7 +265,7 @@ def dropped_objects(history: DataFrame, objects: DataFrame) -> DataFrame:
 
 def _exact_groups(history: DataFrame, keys: list[str], candidates: DataFrame) -> DataFrame:
     """For candidate groups, whether all their rows are equal in every column."""
-    rows = history.join(broadcast_if_small(candidates.select(*keys)), keys, "left_semi")
+    rows = history.join(sized(candidates.select(*keys)), keys, "left_semi")
     full = F.struct(*[F.col(c) for c in S.HISTORY_COLUMNS])
     return rows.groupBy(*keys).agg((F.min(full) == F.max(full)).alias("exact"))
 
@@ -302,7 +302,7 @@ def repeated_rows(history: DataFrame) -> DataFrame:
     keyed = history.withColumn("_h", _row_hash())
     narrow = ["_h", "process", "pass_number", *ID]
     maybe = keyed.groupBy(*narrow).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= 2)
-    rows = keyed.join(broadcast_if_small(maybe.select(*narrow)), narrow, "left_semi").drop("_h")
+    rows = keyed.join(sized(maybe.select(*narrow)), narrow, "left_semi").drop("_h")
     return rows.groupBy(*S.HISTORY_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") >= 2)
 
 

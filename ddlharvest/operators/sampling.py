@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ddlharvest.functions.joins import broadcast_if_small
+from ddlharvest.functions.joins import sized
 from ddlharvest.functions.ranking import with_positions
 
 STRATUM = ["db", "object_type"]
@@ -29,9 +29,9 @@ def stratified_sample(inventory: DataFrame, fraction: float = 0.01, seed: int =
     per = ranked.groupBy(*STRATUM).agg(
         F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n")
     ).withColumn("_k", F.ceil(F.col("_n") * F.lit(float(fraction))))
-    # one row per stratum: broadcast once counted, so rows never shuffle by stratum
+    # one row per stratum: broadcast if its size allows, so rows rarely shuffle by stratum
     return (
-        ranked.join(broadcast_if_small(per), STRATUM)
+        ranked.join(sized(per), STRATUM)
         .filter(F.col("_pos") - F.col("_first") < F.col("_k"))
         .select("db", "object", "object_type")
     )
