@@ -44,6 +44,7 @@ SKETCH = 64  # bytes of a sketch
 TASK_MEMBERS = 400  # members of a candidate group that one task compares
 ASKERS = 100  # members of a larger group that ask first, about
 SLICE_BYTES = 4 << 20  # text hashed at a time
+BROADCAST_KEYS = 4_000_000  # keys of 16 bytes that every executor may hold
 
 
 def trees_for(recall: float, similarity: float, depth: int = 4) -> int:
@@ -249,10 +250,21 @@ def _link_members(length: int, percent: int):
     return run
 
 
+def _to_all(keys: DataFrame) -> DataFrame:
+    """Keys of fixed width, sent to every executor if they are few enough to fit there.
+
+    That keeps whole texts from being shuffled to meet them; more keys are joined by a shuffle.
+    """
+    return F.broadcast(keys) if keys.limit(BROADCAST_KEYS + 1).count() <= BROADCAST_KEYS else keys
+
+
 def _confirmed(spark, docs: DataFrame, reps: DataFrame, groups: DataFrame, length: int, percent: int, folder: str) -> DataFrame:
     """Links (a, b) that hold on full sets and connect every component."""
     sizes = groups.groupBy("root").agg(F.count(F.lit(1)).alias("size"))
     active = reps.join(groups.withColumnRenamed("node", "class"), "class").join(sizes, "root").select("root", "size", "class", F.col("id").alias("rep"), "text_key")
+    active.write.parquet(f"{folder}/active")
+    active = spark.read.parquet(f"{folder}/active")
+    docs = docs.join(_to_all(active.select("text_key")), "text_key", "left_semi")
     texts = docs.join(active, docs["id"].eqNullSafe(active["rep"]) & (docs["text_key"] == active["text_key"])).select("root", "size", "class", "text")
     texts.write.parquet(f"{folder}/members")
     members = spark.read.parquet(f"{folder}/members")
@@ -265,7 +277,7 @@ def _confirmed(spark, docs: DataFrame, reps: DataFrame, groups: DataFrame, lengt
         everywhere = asking.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1))).withColumn("asks", F.lit(True))
         cells = among.withColumn("part", own).withColumn("asks", F.lit(False)).withColumn("block", block)
         columns = ["root", "part", "block", "class", "text", "asks"]
-        return cells.select(columns).unionByName(everywhere.select(columns)).groupBy("root", "part", "block").applyInPandas(_link_members(length, percent), ddl)
+        return cells.select(columns).unionByName(everywhere.select(columns)).repartition("root", "part", "block").groupBy("root", "part", "block").applyInPandas(_link_members(length, percent), ddl)
 
     small, large = members.where(F.col("size") <= TASK_MEMBERS), members.where(F.col("size") > TASK_MEMBERS)
     whole = small.select("root", F.lit(0).alias("part"), F.lit(0).alias("block"), "class", "text", F.lit(True).alias("asks"))
@@ -322,6 +334,17 @@ def near_copies(docs: DataFrame, length: int = 5, percent: int = 80, recall: flo
 
 def drop_near_copies(docs: DataFrame, length: int = 5, percent: int = 80, recall: float = 0.999, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One document of each component, with all its columns unchanged."""
-    dropped = near_copies(docs, length, percent, recall, id_col, text_col).where("not kept").select(F.col("doc_id").alias("_i"), F.col("text_key").alias("_k")).distinct()
+    spark = docs.sparkSession
+    folder = fresh_dir(spark, "near-copies-dropped")
+    found = near_copies(docs, length, percent, recall, id_col, text_col)
+    found.groupBy("doc_id", "text_key").agg(F.every("kept").alias("kept"), F.count(F.lit(1)).alias("n")).where("not kept or n > 1").write.parquet(f"{folder}/marked")
+    marked = spark.read.parquet(f"{folder}/marked").withColumnRenamed("text_key", "marked_key")
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs[id_col].alias("id"), F.xxhash64(docs[text_col]).alias("key"))
-    return rows.join(dropped, rows["id"].eqNullSafe(dropped["_i"]) & (rows["key"] == dropped["_k"]), "left_anti").dropDuplicates(["id", "key"]).select("row.*")
+    same = F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("key") == F.col("marked_key"))
+    out = rows.join(_to_all(marked.select("doc_id", "marked_key")), same, "left_anti").select("row.*")
+    repeated = marked.where("kept")
+    if repeated.isEmpty():
+        return out
+    # Of rows equal in id and text one stays.
+    once = rows.join(_to_all(repeated.select("doc_id", "marked_key")), same, "left_semi").dropDuplicates(["id", "key"])
+    return out.unionByName(once.select("row.*"))
