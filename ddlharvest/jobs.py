@@ -147,17 +147,30 @@ def union_list_entries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resolve_inclusions(spark: SparkSession, folder: str) -> DataFrame:
-    """The concrete objects a selective run considers, duplicates kept."""
+    """The concrete objects a selective run considers, duplicates kept; rejected lines are stored."""
     t = _t(folder)
+    flows.keep_rejected(L.rejected_entries(t.lines(spark, "include"), "include"))
     return L.resolve_list(t.lines(spark, "include"), t.objects(spark))
 
 
 def resolve_exclusions(spark: SparkSession, folder: str) -> DataFrame:
-    """The concrete objects and entries the exclude list names, duplicates kept."""
+    """The concrete objects and entries the exclude list names, duplicates kept; rejected lines are stored."""
     t = _t(folder)
+    flows.keep_rejected(L.rejected_entries(t.lines(spark, "exclude"), "exclude"))
     return L.resolve_list(t.lines(spark, "exclude"), t.objects(spark))
 
 
+def exclusion_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Exclude lines whose database or object is gone from the catalog."""
+    t = _t(folder)
+    return L.exclusion_drift(t.lines(spark, "exclude"), t.databases(spark), t.objects(spark))
+
+
+def object_status_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Per object, its outcomes across passes and where failures cleared."""
+    return H.object_status_history(_t(folder).history(spark))
+
+
 def apply_exclusions(spark: SparkSession, folder: str) -> DataFrame:
     """The full inventory less what the exclude list removes."""
     return L.apply_exclusions(_inventory(spark, folder), _t(folder).lines(spark, "exclude"))

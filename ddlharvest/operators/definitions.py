@@ -29,6 +29,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ddlharvest.functions.joins import sized
 from ddlharvest.functions.names import fold, kind_code, kind_label, normalize_newlines, show_statement
 
 NOT_FOUND = "object not found: the source returned no definition"
@@ -107,6 +108,19 @@ def attach_definitions(candidates: DataFrame, replies: DataFrame, pass_number: i
     )
 
 
+def replies_for(candidates: DataFrame, replies: DataFrame) -> DataFrame:
+    """The replies about the candidates only.
+
+    The candidates' keys are written first, so that their true size decides how
+    the replies meet them; a few keys are broadcast and no other reply text moves.
+    """
+    wanted = sized(
+        candidates.select(fold("db").alias("_k_db"), fold("object").alias("_k_object"), kind_code("object_type").alias("_k_kind")).distinct()
+    )
+    same = (fold("database_name") == wanted["_k_db"]) & (fold("object_name") == wanted["_k_object"])
+    return replies.join(wanted, same & (F.col("table_kind") == wanted["_k_kind"]), "left_semi")
+
+
 def flatten_fetch_result(replies: DataFrame, pass_number: int = 0) -> DataFrame:
     """Each object the source answers in that pass, with separate text and error.
 
@@ -193,47 +207,59 @@ def _first_cell(rows: list[Any]) -> tuple[str, str | None]:
     if not rows:
         return "", None
     first = rows[0]
-    cell = first[0] if isinstance(first, (tuple, list)) else first
+    # Drivers have row types of their own; all give the first cell by position.
+    cell = first if first is None or isinstance(first, (str, bytes)) else first[0]
     if cell is None:
         return "", NULL_TEXT
     return str(cell).replace("\r", "\n"), None
 
 
 def fetch_partition(batches: Iterator[pd.DataFrame], connect: Callable[[], Any]) -> Iterator[pd.DataFrame]:
-    """Send each row's statement on one connection opened for the partition.
+    """Send each row's statement on one connection at a time.
 
-    A refused connection marks every row of the partition as failed instead
-    of failing the job; a failed statement fails only its row. The connection
-    is always closed.
+    The connection serves the partition until a statement fails, which may mean
+    that it has dropped; the next row then gets a new one. So a dropped
+    connection costs one row, and a refused one fails only the row that asked
+    for it. Connections are always closed.
     """
     conn = None
-    conn_error: str | None = None
+
+    def hang_up() -> None:
+        nonlocal conn
+        if conn is not None:
+            try:
+                conn.close()
+            except Exception:
+                pass
+        conn = None
+
     try:
-        try:
-            conn = connect()
-        except Exception as exc:
-            conn_error = f"connection failed: {exc}"
         for pdf in batches:
             texts: list[str] = []
             errors: list[str | None] = []
             for statement in pdf["statement"]:
                 if conn is None:
-                    texts.append("")
-                    errors.append(conn_error)
-                    continue
-                cursor = None
+                    try:
+                        conn = connect()
+                    except Exception as exc:
+                        texts.append("")
+                        errors.append(f"connection failed: {exc}")
+                        continue
+                cursor, failed = None, False
                 try:
                     cursor = conn.cursor()
                     cursor.execute(statement)
                     text, error = _first_cell(cursor.fetchall())
                 except Exception as exc:
-                    text, error = "", str(exc)
+                    text, error, failed = "", str(exc), True
                 finally:
                     if cursor is not None:
                         try:
                             cursor.close()
                         except Exception:
                             pass
+                if failed:
+                    hang_up()
                 texts.append(text)
                 errors.append(error)
             out = pdf.drop(columns=["statement"])
@@ -241,8 +267,7 @@ def fetch_partition(batches: Iterator[pd.DataFrame], connect: Callable[[], Any])
             out["error_message"] = errors
             yield out
     finally:
-        if conn is not None:
-            conn.close()
+        hang_up()
 
 
 def fetch_remote(

@@ -158,3 +158,27 @@ def dedup_history(history: DataFrame) -> DataFrame:
     """One row per distinct row over all ten columns; NULLs compare equal."""
     return history.select(*S.HISTORY_COLUMNS).dropDuplicates()
 
+
+def object_status_history(history: DataFrame, process: str = S.EXTRACTION) -> DataFrame:
+    """Per object, the outcomes of its attempts in pass order, and where failures cleared.
+
+    An attempt is a distinct (pass, timestamp); it succeeded if any of its rows
+    did. Selective attempts come last and clear nothing, as retries ignore them.
+    """
+    attempts = (
+        of_process(history, process)
+        .groupBy(*S.IDENTITY, "pass_number", "timestamp")
+        .agg(F.coalesce(F.bool_or(F.col("result") == F.lit(S.SUCCESS)), F.lit(False)).alias("ok"))
+    )
+    selective = F.col("pass_number") == F.lit(S.SELECTIVE_PASS)
+    attempt = F.struct(selective.alias("selective"), "pass_number", "timestamp", "ok")
+    ordered = attempts.groupBy(*S.IDENTITY).agg(F.sort_array(F.collect_list(attempt)).alias("a"))
+    before = F.concat(F.array(F.lit(True)), F.transform("a", lambda x: x["ok"]))
+    steps = F.arrays_zip(F.col("a").alias("now"), F.slice(before, F.lit(1), F.size("a")).alias("before"))
+    cleared = F.filter(steps, lambda s: s["now"]["ok"] & ~s["before"] & ~s["now"]["selective"])
+    return ordered.select(
+        *S.IDENTITY,
+        F.transform("a", lambda x: x["pass_number"]).alias("passes"),
+        F.transform("a", lambda x: F.when(x["ok"], F.lit(S.SUCCESS)).otherwise(F.lit(S.FAILURE))).alias("outcomes"),
+        F.transform(cleared, lambda s: s["now"]["pass_number"]).alias("cleared_at"),
+    )

@@ -22,8 +22,6 @@ from ddlharvest.operators.catalog import catalog_objects
 from ddlharvest.schemas import OBJECT_TYPES
 from ddlharvest.sources.tables import read_object_list
 
-REASONS = ("no_dot", "extra_dot", "empty_part", "bad_type")
-
 
 def _wild_key(c, ignore_case: bool):
     """How a wildcard's database is compared: folded to lower case by default."""
@@ -237,6 +235,16 @@ def wildcard_coverage(
     )
 
 
-def blank_lines(lines: DataFrame) -> DataFrame:
-    """Lines that hold nothing, which every reader skips."""
-    return lines.filter(blank("object") & blank("object_type"))
+def exclusion_drift(exclude_lines: DataFrame, databases: DataFrame, objects: DataFrame) -> DataFrame:
+    """Valid exclude lines whose database or object the catalog no longer has.
+
+    Names compare ignoring case and the line's type plays no part. A wildcard on
+    a known database is not gone, even if the database holds no objects.
+    """
+    raw = exclude_lines.select("line_no", F.col("object").alias("_object"), F.col("object_type").alias("_type"))
+    lines = valid_entries(exclude_lines).select("line_no", "is_wildcard", fold("db").alias("_db"), fold("object").alias("_name")).join(raw, "line_no")
+    known = databases.select(fold("database_name").alias("_db"), F.lit(True).alias("_has_db")).distinct()
+    named = objects.select(fold("database_name").alias("_db"), fold("table_name").alias("_name"), F.lit(True).alias("_has_object")).distinct()
+    missing = F.when(F.col("_has_db").isNull(), F.lit("database")).when(~F.col("is_wildcard") & F.col("_has_object").isNull(), F.lit("object"))
+    found = lines.join(known, "_db", "left").join(named, ["_db", "_name"], "left").withColumn("missing", missing)
+    return found.filter(F.col("missing").isNotNull()).select("line_no", F.col("_object").alias("object"), F.col("_type").alias("object_type"), "missing")

@@ -12,7 +12,7 @@ from typing import Any, Protocol
 
 from pyspark.sql import DataFrame
 
-from ddlharvest.operators.definitions import attach_definitions, fetch_remote
+from ddlharvest.operators.definitions import attach_definitions, fetch_remote, replies_for
 
 
 class Fetcher(Protocol):
@@ -26,7 +26,7 @@ class RecordedReplies:
     replies: DataFrame
 
     def fetch(self, candidates: DataFrame, pass_number: int) -> DataFrame:
-        return attach_definitions(candidates, self.replies, pass_number)
+        return attach_definitions(candidates, replies_for(candidates, self.replies), pass_number)
 
 
 @dataclass(frozen=True)

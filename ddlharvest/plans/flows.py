@@ -37,6 +37,7 @@ from ddlharvest.operators.history import (
 from ddlharvest.operators.lists import apply_exclusions, rejected_entries, resolve_list
 from ddlharvest.operators.reports import never_extracted, stale_extractions
 from ddlharvest.plans.fetchers import Fetcher
+from ddlharvest.session import work_dir
 from ddlharvest.sources.history_store import HistoryStore
 from ddlharvest.sources.tables import empty
 
@@ -87,6 +88,14 @@ class Inputs:
 
 
 
+def keep_rejected(rejected: DataFrame, ts: dt.datetime | None = None, folder: str | None = None) -> str:
+    """Append rejected list lines to `folder`, by default one in the shared work folder."""
+    folder = folder or f"{work_dir(rejected.sparkSession)}/rejected_lines"
+    stamped = rejected.withColumn("run_timestamp", F.lit(ts or run_timestamp()).cast("timestamp"))
+    stamped.write.mode("append").parquet(folder)
+    return folder
+
+
 @dataclass(frozen=True)
 class RunResult:
     flow: str
@@ -140,8 +149,7 @@ def execute(
     """Fetch, stamp and append one pass; return the rows as stored."""
     spark = candidates.sparkSession
     ts = run_timestamp()
-    if rejected_dir:
-        rejected.withColumn("run_timestamp", F.lit(ts).cast("timestamp")).write.mode("append").parquet(rejected_dir)
+    keep_rejected(rejected, ts, rejected_dir)
     rows = to_history_rows(fetcher.fetch(candidates, pass_number), pass_number, process, catalog, ts)
     store.append(rows, pass_number=pass_number)
     appended = read_back(store.read(spark), pass_number, ts, process)
@@ -231,16 +239,15 @@ def _same_bag(a: DataFrame, b: DataFrame) -> bool:
 
 
 def retry_until_stable(
-    spark: SparkSession, store: HistoryStore, fetcher: Fetcher, max_passes: int = 1000
+    spark: SparkSession, store: HistoryStore, fetcher: Fetcher
 ) -> list[RunResult]:
     """Retry passes until failures stop changing; every pass is appended first.
 
     Stops after a pass with no failures, after a pass whose failures equal
     those of the pass before it, or when there is nothing to retry.
-    `max_passes` only guards against a source that never settles.
     """
     results: list[RunResult] = []
-    for _ in range(max_passes):
+    while True:
         history = store.read(spark)
         n = store.next_pass(spark)
         if n == 0 or failed_objects(history, next_pass=n).isEmpty():

@@ -17,6 +17,7 @@ from ddlharvest import schemas as S
 from ddlharvest.functions.names import char_length
 from ddlharvest.operators.history import latest_successes
 from ddlharvest.operators.reports import persistent_failures
+from ddlharvest.sources.files import qualified
 from ddlharvest.sources.tables import read_object_list_csv
 
 
@@ -32,18 +33,21 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 def write_object_list(lines: DataFrame, path: str) -> DataFrame:
     """Write `(object, object_type)` rows as a CSV list with a header line.
 
-    Quotes inside values are doubled (RFC 4180), so names holding quotes or
-    commas read back unchanged.
+    Quotes inside values are doubled (RFC 4180), and white space is kept,
+    so names holding quotes, commas, tabs or line feeds read back unchanged.
     """
     (
         lines.select("object", "object_type")
         .write.mode("overwrite")
         .option("header", True)
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
     return lines.sparkSession.read.csv(
-        path, schema=S.OBJECT_LIST_CSV, header=True, enforceSchema=False, escape='"'
+        path, schema=S.OBJECT_LIST_CSV, header=True, enforceSchema=False, escape='"', multiLine=True,
+        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
     )
 
 
@@ -79,12 +83,12 @@ def _write_files(batches: Iterator[pd.DataFrame], root: str) -> Iterator[pd.Data
 
     if root.startswith("file:"):
         filesystem, base = pafs.LocalFileSystem(), "/" + root[len("file:"):].lstrip("/")
-    elif "://" in root:
-        filesystem, base = pafs.FileSystem.from_uri(root)
     else:
-        filesystem, base = pafs.LocalFileSystem(), root
+        filesystem, base = pafs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
     for pdf in batches:
         for rel, text in zip(pdf["path"], pdf["ddl_output"]):
+            if ".." in rel.split("/"):
+                raise ValueError(f"a name leads out of the export folder: {rel!r}")
             target = f"{base.rstrip('/')}/{rel}"
             filesystem.create_dir(target.rsplit("/", 1)[0], recursive=True)
             with filesystem.open_output_stream(target) as out:
@@ -96,7 +100,8 @@ def export_definitions(history: DataFrame, out_dir: str) -> DataFrame:
     """Write each object's latest definition to `<out_dir>/<db>/<type>/<name>.sql`.
 
     Files are written by the executors, each overwriting its target, so a
-    retried task rewrites the same files. The manifest of written files is
+    retried task rewrites the same files. A name that leads out of the folder
+    fails the export. The manifest of written files is
     stored under `<out_dir>/_manifest` and returned.
     """
     import sys
@@ -106,5 +111,7 @@ def export_definitions(history: DataFrame, out_dir: str) -> DataFrame:
     pickle_by_value(sys.modules[__name__])
     plan = export_plan(history)
     schema = "db string, object string, object_type string, path string, chars bigint"
-    manifest = plan.mapInPandas(lambda it: _write_files(it, out_dir), schema)
+    # The file system that Spark itself uses for the folder, also where its path has no scheme.
+    root = qualified(history.sparkSession, out_dir)
+    manifest = plan.mapInPandas(lambda it: _write_files(it, root), schema)
     return write_table(manifest, f"{out_dir.rstrip('/')}/_manifest")

@@ -16,8 +16,9 @@ from __future__ import annotations
 
 import json
 import uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,6 +30,7 @@ from ddlharvest.sources.tables import empty, read_table
 
 ID = S.IDENTITY
 POINTER = "_current"
+PROCESS = "_process"
 WRITES = T.StructType(
     [T.StructField("pass_number", T.IntegerType()), T.StructField("timestamp", T.TimestampType())]
 )
@@ -68,6 +70,15 @@ class StatusTable:
         state = json.loads(text)
         return state["base"], int(state["covered"])
 
+    def claim(self, process: str) -> None:
+        """Tie the table to one process; a table of another process is refused."""
+        path = f"{self.root}/{PROCESS}"
+        owner = read_text(self.spark, path)
+        if owner is None:
+            write_text(self.spark, path, process)
+        elif owner != process:
+            raise ValueError(f"the status table at {self.root} belongs to process {owner!r}, not {process!r}")
+
     def _deltas(self, kind: str, schema: T.StructType, upto: int | None = None) -> DataFrame:
         _, covered = self._pointer()
         full = T.StructType([*schema.fields, T.StructField("seq", T.LongType())])
@@ -129,16 +140,25 @@ def merge_object_status(
     """
     spark = history.sparkSession
     table = StatusTable(spark, root, compact_every)
+    table.claim(process)
     rows = of_process(history, process)
+    # Times stay whole microseconds outside Spark: local times are ambiguous when clocks go back.
     pending = (
         rows.select("pass_number", "timestamp").distinct()
         .join(table.merged_writes(), ["pass_number", "timestamp"], "left_anti")
-        .orderBy("timestamp", "pass_number")
+        .select("pass_number", F.unix_micros("timestamp").alias("micros"))
+        .orderBy("micros", "pass_number")
         .collect()
     )
     for start in range(0, len(pending), max(1, writes_per_batch)):
         chunk = pending[start : start + writes_per_batch]
-        ids = spark.createDataFrame([(r["pass_number"], r["timestamp"]) for r in chunk], WRITES)
-        batch = rows.join(F.broadcast(ids), ["pass_number", "timestamp"], "left_semi")
+        ids = spark.createDataFrame([(r["pass_number"], r["micros"]) for r in chunk], "pass_number int, micros bigint")
+        ids = ids.select("pass_number", F.timestamp_micros("micros").alias("timestamp"))
+        # Literal passes and times let the scan skip partitions and row groups.
+        written = [
+            (F.col("pass_number") == F.lit(r["pass_number"])) & (F.col("timestamp") == F.timestamp_micros(F.lit(r["micros"])))
+            for r in chunk
+        ]
+        batch = rows.filter(reduce(Column.__or__, written))
         table.upsert(latest_object_status(batch, process), ids)
     return table.read()

@@ -107,14 +107,6 @@ HISTORY_COLUMNS: list[str] = HISTORY.fieldNames()
 
 IDENTITY: list[str] = ["db", "object", "object_type"]
 
-# Result of one definition request: text and error, an error being a value.
-FETCH_RESULT = T.StructType(
-    [
-        T.StructField("ddl_output", T.StringType()),
-        T.StructField("error_message", T.StringType()),
-    ]
-)
-
 OBJECT_SET = T.StructType(
     [
         T.StructField("db", T.StringType()),

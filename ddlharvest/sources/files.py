@@ -16,6 +16,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` with the scheme and authority of the file system Spark would use for it."""
+    fs, p = _fs_path(spark, path)
+    return fs.makeQualified(p).toString()
+
+
 def has_data_files(spark: SparkSession, path: str) -> bool:
     """True when `path` holds at least one non-hidden file at any depth."""
     fs, p = _fs_path(spark, path)

@@ -34,9 +34,15 @@ def empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read Parquet at `path` with a declared schema; a missing path is empty."""
+# Tables that may not exist yet; a missing catalog or reply table is an error.
+OPTIONAL = ("include_lines", "exclude_lines", "migration_history")
+
+
+def read_table(spark: SparkSession, path: str, schema: T.StructType, optional: bool = True) -> DataFrame:
+    """Read Parquet at `path` with a declared schema; a missing `optional` path is empty."""
     if not path_exists(spark, path):
+        if not optional:
+            raise FileNotFoundError(f"no table at {path}")
         return empty(spark, schema)
     return spark.read.schema(schema).parquet(path)
 
@@ -51,7 +57,7 @@ class SourceTables:
         return f"{self.folder.rstrip('/')}/{name}.parquet"
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
-        return read_table(spark, self.path(name), TABLE_SCHEMAS[name])
+        return read_table(spark, self.path(name), TABLE_SCHEMAS[name], optional=name in OPTIONAL)
 
     def databases(self, spark: SparkSession) -> DataFrame:
         return self.read(spark, "source_databases")
@@ -107,6 +113,7 @@ def read_object_list_csv(spark: SparkSession, path: str | None) -> DataFrame:
         enforceSchema=False,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
+        multiLine=True,
         escape='"',
     )
     numbered = raw.select(F.monotonically_increasing_id().alias("line_no"), "object", "object_type")

@@ -115,7 +115,7 @@ class Factory:
         return CountingConnection(self.answers)
 
 
-def test_fetch_partition_uses_one_connection_and_counts_one_call_per_row():
+def test_fetch_partition_sends_one_call_per_row_and_reconnects_after_a_failure():
     answers = {
         'SHOW table d."a"': [("x\ry",), ("ignored",)],
         'SHOW table d."b"': [],
@@ -132,7 +132,8 @@ def test_fetch_partition_uses_one_connection_and_counts_one_call_per_row():
     batch = pd.DataFrame({"db": ["d"] * 4, "object": ["a", "b", "c", "n"], "object_type": ["table"] * 4})
     batch["statement"] = [f'SHOW table d."{o}"' for o in batch["object"]]
     out = pd.concat(list(D.fetch_partition(iter([batch]), connect)))
-    assert len(made) == 1 and made[0].calls == 4
+    # One call per row; after the failed statement a new connection takes over.
+    assert [conn.calls for conn in made] == [3, 1]
     assert list(out["ddl_output"]) == ["x\ny", "", "", ""]
     errors = list(out["error_message"])
     assert errors[0] is None and errors[1] is None and errors[2] == "boom" and errors[3] is not None

@@ -58,7 +58,8 @@ def test_full_then_retries_on_empty_history(spark, snap, scratch_dir):
         assert bag(retry.rows) == previous_failures
         previous_failures = bag(retry.rows.filter(F.col("result") == "Failure"))
     history = store.read(spark)
-    assert history.count() == sum(1 for _ in history.collect())
+    ran = history.groupBy("pass_number").count().collect()
+    assert {r.pass_number: r["count"] for r in ran}[0] == full.rows.count()
     assert sorted(r.pass_number for r in history.select("pass_number").distinct().collect()) == [0, 1, 2]
     # a selective pass in between does not change what the next retry takes
     sel = flows.run_extraction(store, inputs(spark, snap, include=True), fetcher)
