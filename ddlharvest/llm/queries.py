@@ -75,11 +75,11 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document; a fifth of the ids is held out of the fit."""
-    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    measured, labels = rule_ensemble.measure_documents(_table(spark, folder, "documents")), _table(spark, folder, "labels")
     held_out = lambda c: F.pmod(F.crc32(F.coalesce(c.cast("string"), F.lit(""))), F.lit(5)) == 0
     known = labels.where(~held_out(labels["doc_id"])).select("doc_id", F.col("quality").alias("label"))
-    model = rule_ensemble.fit_rules(docs.select("doc_id", "text").join(known, "doc_id"))
-    scored = rule_ensemble.score_documents(docs, model)
+    model = rule_ensemble.fit_rules(measured.join(known, "doc_id"))
+    scored = rule_ensemble.score_documents(measured, model)
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
 
 

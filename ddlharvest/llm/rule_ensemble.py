@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ddlharvest.session import fresh_dir
 
-MAX_LABELLED = 50_000  # labelled documents that a fit uses; more are sampled by a hash of their text
+MAX_LABELLED = 50_000  # labelled documents that a fit uses; more are sampled by a hash of their statistics
 
 # Characters counted for each share of the text.
 CLASSES = {"symbols": "#*$%&|<>", "digits": "0123456789", "stops": ".!?", "capitals": "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "breaks": "\n"}
@@ -74,15 +74,26 @@ def _paths(node, path: tuple[Bound, ...] = ()) -> list[tuple[Bound, ...]]:
     return out
 
 
-def fit_rules(labelled: DataFrame, text_col: str = "text", label_col: str = "label", trees: int = 12, depth: int = 3, penalty: float = 0.002, seed: int = 7) -> RuleModel:
-    """Fit on `labelled` (text, label 0 or 1), on a sample of it above MAX_LABELLED rows."""
+def measure_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """doc_id and the statistics of every document, written once to the shared work folder.
+
+    Texts are read a single time and never shuffled; fitting and scoring use these few numbers.
+    """
+    path = fresh_dir(docs.sparkSession, "text-statistics")
+    statistics = [c.alias(n) for n, c in text_statistics(docs[text_col]).items()]
+    docs.select(docs[id_col].alias("doc_id"), *statistics).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
+def fit_rules(labelled: DataFrame, label_col: str = "label", trees: int = 12, depth: int = 3, penalty: float = 0.002, seed: int = 7) -> RuleModel:
+    """Fit on measured documents with a label of 0 or 1, on a sample of them above MAX_LABELLED rows."""
     spark = labelled.sparkSession
     folder = fresh_dir(spark, "rule-ensemble")
-    rows = labelled.where(labelled[label_col].isNotNull())
-    count = rows.count()
-    part = F.pmod(F.xxhash64(rows[text_col]), F.lit(1_000_000)) < F.lit(int(1_000_000 * min(1.0, MAX_LABELLED / max(count, 1))))
-    measured = rows.where(part).select(rows[label_col].cast("double").alias("label"), *[c.alias(n) for n, c in text_statistics(rows[text_col]).items()])
-    measured.write.parquet(f"{folder}/measured")
+    labelled.where(labelled[label_col].isNotNull()).select(labelled[label_col].cast("double").alias("label"), *STATISTICS).write.parquet(f"{folder}/labelled")
+    rows = spark.read.parquet(f"{folder}/labelled")
+    share = min(1.0, MAX_LABELLED / max(rows.count(), 1))
+    part = F.pmod(F.xxhash64(*STATISTICS), F.lit(1_000_000)) < F.lit(int(1_000_000 * share))
+    rows.where(part).write.parquet(f"{folder}/measured")
     measured = spark.read.parquet(f"{folder}/measured").coalesce(8)
     classes = measured.agg(F.count(F.lit(1)), F.coalesce(F.avg("label"), F.lit(0.5))).first()
     if classes[0] == 0 or classes[1] in (0.0, 1.0):
@@ -100,7 +111,6 @@ def fit_rules(labelled: DataFrame, text_col: str = "text", label_col: str = "lab
     return RuleModel(tuple((r, w) for r, w in zip(rules, weights, strict=True) if w), float(fitted.intercept))
 
 
-def score_documents(docs: DataFrame, model: RuleModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """doc_id and score of every document."""
-    measured = docs.select(docs[id_col].alias("doc_id"), *[c.alias(n) for n, c in text_statistics(docs[text_col]).items()])
+def score_documents(measured: DataFrame, model: RuleModel) -> DataFrame:
+    """doc_id and score of every measured document."""
     return measured.select("doc_id", model.score().alias("score"))

@@ -266,19 +266,21 @@ def test_quality_rules_learn_what_labels_mark(spark):
 
 
 def test_scores_are_defined_for_every_row(odd_docs):
-    labelled = odd_docs.select("text", F.when(F.col("doc_id") == 9, 0).when(F.col("doc_id") < 9, 1).alias("label"))
-    rows = rule_ensemble.score_documents(odd_docs, rule_ensemble.fit_rules(labelled)).collect()
+    measured = rule_ensemble.measure_documents(odd_docs)
+    labelled = measured.withColumn("label", F.when(F.col("doc_id") == 9, 0).when(F.col("doc_id") < 9, 1))
+    rows = rule_ensemble.score_documents(measured, rule_ensemble.fit_rules(labelled)).collect()
     assert len(rows) == odd_docs.count() and all(0 <= r.score <= 1 for r in rows)
 
 
 def test_empty_tables_give_no_rows(no_docs):
     pieces, tokens = queries.tokenizer_file("piece_bpe_32k.model"), queries.tokenizer_file("byte_bpe_50k.json")
-    model = rule_ensemble.fit_rules(no_docs.select("text", F.lit(1).alias("label")))
+    measured = rule_ensemble.measure_documents(no_docs)
+    model = rule_ensemble.fit_rules(measured.withColumn("label", F.lit(1)))
     mixed = source_mix.mix_sources(no_docs, queries.source_levels(no_docs))
     for result in (
         shard_packing.pack_documents(no_docs, shards=4), repetition_rules.repetition_report(no_docs), repetition_rules.keep_varied(no_docs),
         exact_copies.mark_copies(no_docs), exact_copies.keep_one_copy(no_docs), near_copies.near_copies(no_docs), near_copies.drop_near_copies(no_docs),
-        mixed, source_mix.take_mix(mixed), token_files.encode_to_files(no_docs, tokens), rule_ensemble.score_documents(no_docs, model),
+        mixed, source_mix.take_mix(mixed), token_files.encode_to_files(no_docs, tokens), rule_ensemble.score_documents(measured, model),
         piece_codec.encode_documents(no_docs, pieces),
     ):
         assert result.count() == 0
