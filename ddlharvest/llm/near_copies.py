@@ -27,6 +27,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -185,25 +186,33 @@ def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | No
 
 
 def _candidates(spark, reps: DataFrame, trees: int, similarity: float, folder: str) -> DataFrame:
-    """Links (a, b) between classes that may be similar, connecting all of them."""
-    links = []
-    crowded = None
-    for level in range(DEPTH):
-        at = reps.select("class", F.explode(F.sequence(F.lit(level), F.lit(trees * DEPTH - 1), F.lit(DEPTH))).alias("k"), "nodes")
-        at = at.select("class", F.get("nodes", F.col("k")).alias("node"), F.get("nodes", F.col("k") - 1).alias("above"))
-        if crowded is not None:
-            at = at.join(crowded.select(F.col("node").alias("above")), "above", "left_semi")
-        at = at.select("class", "node")
-        at.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.min("class").alias("least")).where("n > 1").write.parquet(f"{folder}/level-{level}")
-        sizes = spark.read.parquet(f"{folder}/level-{level}")
-        links.append(at.join(sizes.where(F.col("n") <= SMALL_NODE), "node").select("node", "class"))
-        crowded = sizes.where(F.col("n") > SMALL_NODE)
-        if crowded.isEmpty():
-            crowded = None
+    """Links (a, b) between classes that may be similar, connecting all of them.
+
+    A last node stands for a whole path, so classes on equal paths are counted
+    together first and the tree is walked over distinct paths only.
+    """
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    names = [f"node{level}" for level in range(DEPTH)]
+    steps = [F.get("nodes", F.col("tree") * DEPTH + level).alias(name) for level, name in enumerate(names)]
+    paths = reps.select("class", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"), "nodes").select("class", *steps)
+    met = written(paths.groupBy(names[0]).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(names[0]), "met")
+    paths = written(paths.join(met, names[0], "left_semi"), "paths")
+    left = written(paths.groupBy(*names).agg(F.count(F.lit(1)).alias("n"), F.min("class").alias("least")), "distinct-paths")
+    chosen = []  # for each path the first node on it that is small, or else its last one
+    for name in names:
+        sizes = left.groupBy(name).agg(F.sum("n").alias("size")).where("size > 1")
+        left = written(left.join(sizes, name), f"sized-{name}")
+        chosen.append(left.where(F.col("size") <= SMALL_NODE).select(names[-1], F.col(name).alias("node"), F.lit(None).cast("binary").alias("least")))
+        left = left.where(F.col("size") > SMALL_NODE).drop("size")
+        if left.isEmpty():
             break
-    members = links[0]
-    for more in links[1:]:
-        members = members.unionByName(more)
+    chosen.append(left.select(names[-1], F.col(names[-1]).alias("node"), "least"))
+    placed = paths.select("class", names[-1]).join(written(reduce(DataFrame.unionByName, chosen), "chosen"), names[-1])
+    members = placed.where("least is null").select("node", "class")
     # Four standard deviations of the sketch's estimate below the threshold.
     lenient = similarity - 4 * math.sqrt(similarity * (1 - similarity) / SKETCH)
     found = (
@@ -213,10 +222,7 @@ def _candidates(spark, reps: DataFrame, trees: int, similarity: float, folder: s
         .sortWithinPartitions("node")
         .mapInArrow(_compare_nodes(lenient), "a binary, b binary")
     )
-    if crowded is not None:
-        alike = at.join(crowded, "node").select(F.col("class").alias("a"), F.col("least").alias("b"))
-        found = found.unionByName(alike)
-    return found
+    return found.unionByName(placed.where("least is not null").select(F.col("class").alias("a"), F.col("least").alias("b")))
 
 
 def _link_members(length: int, percent: int):
