@@ -12,6 +12,8 @@ Runs that append to a history (`run_full`, `run_retry`, ...) live in
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ddlharvest import schemas as S
@@ -401,6 +403,14 @@ def failures_to_include_list(spark: SparkSession, folder: str, out_dir: str | No
     return O.write_object_list(O.failures_to_include_list(_t(folder).history(spark)), out)
 
 
+def unused_to_exclude_list(
+    spark: SparkSession, folder: str, since: dt.datetime = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc), out_dir: str | None = None
+) -> DataFrame:
+    """Objects nobody has used since a date, written as an exclude list to retire them."""
+    out = out_dir or fresh_dir(spark, "unused_list")
+    return O.write_object_list(O.unused_objects(_inventory(spark, folder), _t(folder).objects(spark), since), out)
+
+
 def pilot_sample(
     spark: SparkSession, folder: str, fraction: float = 0.01, seed: int = 42, out_dir: str | None = None
 ) -> DataFrame:

@@ -7,6 +7,7 @@ replaces its contents.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterator
 
 import pandas as pd
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ddlharvest import schemas as S
-from ddlharvest.functions.names import char_length
+from ddlharvest.functions.names import char_length, kind_label, trim_spaces
 from ddlharvest.operators.history import latest_successes
 from ddlharvest.operators.reports import persistent_failures
 from ddlharvest.sources.files import qualified
@@ -65,6 +66,26 @@ def failures_to_include_list(history: DataFrame) -> DataFrame:
     )
 
 
+def unused_objects(inventory: DataFrame, objects: DataFrame, since: dt.datetime) -> DataFrame:
+    """Inventory objects last used before `since`, as distinct exclude-list lines.
+
+    An object without a logged access may be in use and is never proposed; nor
+    are names that no explicit list line can hold.
+    """
+    old = F.coalesce(F.col("last_access_time") < F.lit(since), F.lit(False))
+    seen = objects.select(
+        trim_spaces("database_name").alias("db"), trim_spaces("table_name").alias("object"),
+        kind_label("table_kind").alias("object_type"), old.alias("old"),
+    )
+    unused = seen.groupBy(*S.IDENTITY).agg(F.every("old").alias("old")).where("old").select(*S.IDENTITY)
+    nameable = ~F.col("db").contains(".") & ~F.col("object").contains(".") & ~F.col("object").isin("", "*") & (F.col("db") != "")
+    return (
+        unused.where(nameable)
+        .join(inventory, S.IDENTITY, "left_semi")
+        .select(F.concat_ws(".", "db", "object").alias("object"), "object_type")
+    )
+
+
 def read_written_list(spark: SparkSession, path: str) -> DataFrame:
     return read_object_list_csv(spark, path)
 
