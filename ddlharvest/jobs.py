@@ -17,11 +17,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ddlharvest import schemas as S
+from ddlharvest.functions.joins import sized
 from ddlharvest.operators import catalog as C
+from ddlharvest.operators import columns
 from ddlharvest.operators import definitions as D
 from ddlharvest.operators import history as H
 from ddlharvest.operators import lists as L
 from ddlharvest.operators import reports as R
+from ddlharvest.operators import requests as Q
 from ddlharvest.operators.scoring import predict_fetch_failure as _predict
 from ddlharvest.operators.sampling import pilot_sample as _pilot
 from ddlharvest.plans import flows
@@ -251,6 +254,40 @@ def definition_drift(spark: SparkSession, folder: str, pass_number: int = 3) ->
     return R.definition_drift(t.history(spark), t.replies(spark), pass_number)
 
 
+def reply_size_limit_report(spark: SparkSession, folder: str, pass_number: int = 3) -> DataFrame:
+    """Objects whose definition the source splits over rows: what is kept, lost and stored."""
+    t = _t(folder)
+    return R.reply_size_limit_report(t.history(spark), t.replies(spark), pass_number)
+
+
+def table_columns(spark: SparkSession, folder: str, unread_dir: str | None = None) -> DataFrame:
+    """Every extracted table's columns; tables whose column list can't be read are written to `unread_dir`."""
+    read = sized(columns.stored_columns(_t(folder).history(spark)))
+    O.write_table(read.where("stored is null").select("db", "object"), unread_dir or fresh_dir(spark, "unread-tables"))
+    return columns.table_columns(read)
+
+
+def column_changes(spark: SparkSession, folder: str, pass_number: int = 3, unread_dir: str | None = None) -> DataFrame:
+    """Columns that changed at the source since extraction; tables that can't be compared are written to `unread_dir`."""
+    t = _t(folder)
+    read = sized(columns.compared_columns(t.history(spark), t.replies(spark), pass_number))
+    unread = read.where("coalesce(size(stored), 0) <= 0 or coalesce(size(now), 0) <= 0")
+    O.write_table(unread.select("db", "object"), unread_dir or fresh_dir(spark, "uncompared-tables"))
+    return columns.column_changes(read)
+
+
+# -- request log ---------------------------------------------------------------
+
+def request_latency_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How long the source took to answer, per pass and kind of object."""
+    return Q.request_latency_report(_t(folder).requests(spark))
+
+
+def source_load(spark: SparkSession, folder: str) -> DataFrame:
+    """How many requests the source served at once, minute by minute."""
+    return Q.source_load(_t(folder).requests(spark))
+
+
 # -- history -----------------------------------------------------------------
 
 def read_history(spark: SparkSession, folder: str) -> DataFrame:

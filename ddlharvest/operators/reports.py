@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ddlharvest import schemas as S
 from ddlharvest.functions.joins import sized
-from ddlharvest.functions.names import char_length, error_reason, kind_label, line_count, trim_spaces
+from ddlharvest.functions.names import char_length, error_reason, fold, kind_label, line_count, normalize_newlines, trim_spaces
 from ddlharvest.functions.ranking import top_k
 from ddlharvest.operators.catalog import FETCHED_KINDS, catalog_objects
 from ddlharvest.operators.definitions import attach_definitions
@@ -128,6 +128,46 @@ def definition_drift(history: DataFrame, replies: DataFrame, pass_number: int =
     return now.select(*ID, change.alias("change")).filter(F.col("change").isNotNull())
 
 
+def reply_size_limit_report(history: DataFrame, replies: DataFrame, pass_number: int = 3) -> DataFrame:
+    """Objects whose answer spans several rows, what the first row keeps of it, and what history holds.
+
+    `stored` is 'cut' if the latest extraction equals the first row, 'whole' if
+    it equals all rows joined, else 'other'; NULL without a successful one. Rows
+    are counted first, so only the text of answers with several rows moves.
+    """
+    asked = replies.where(F.col("from_pass") <= F.lit(pass_number)).withColumns(
+        {"_k_db": fold("database_name"), "_k_object": fold("object_name"), "_k_kind": F.col("table_kind")}
+    )
+    per_set = asked.groupBy("_k_db", "_k_object", "_k_kind", "from_pass").agg(
+        F.count("row_no").alias("rows"), F.count("error_text").alias("errors")
+    )
+    newest = per_set.groupBy("_k_db", "_k_object", "_k_kind").agg(F.max(F.struct("from_pass", "rows", "errors")).alias("a"))
+    several = sized(newest.where("a.rows >= 2 and a.errors = 0").select("_k_db", "_k_object", "_k_kind", "a.from_pass"))
+    cell = F.when(F.col("row_no").isNotNull(), F.struct("row_no", "reply_id", normalize_newlines("reply_text").alias("text")))
+    whole = (
+        asked.join(several, ["_k_db", "_k_object", "_k_kind", "from_pass"], "left_semi")
+        .groupBy("_k_db", "_k_object", "_k_kind")
+        .agg(F.array_sort(F.collect_list(cell)).alias("cells"), F.min(F.struct("reply_id", "database_name", "object_name")).alias("s"))
+        .select(
+            trim_spaces("s.database_name").alias("db"),
+            trim_spaces("s.object_name").alias("object"),
+            kind_label("_k_kind").alias("object_type"),
+            F.size("cells").cast("bigint").alias("rows"),
+            F.col("cells.text")[0].alias("_first"),
+            F.array_join("cells.text", "").alias("_all"),
+        )
+        .where("_first is not null")
+    )
+    whole = sized(whole)
+    stored = latest_successes(history.join(whole.select(*ID), ID, "left_semi"))
+    stored = stored.select(*ID, F.lit(True).alias("_held"), normalize_newlines("ddl_output").alias("_text"))
+    held = F.when(F.col("_text") == F.col("_first"), "cut").when(F.col("_text") == F.col("_all"), "whole").when(F.col("_held"), "other")
+    kept = char_length("_first")
+    return whole.join(stored, ID, "left").select(
+        *ID, "rows", kept.alias("kept_chars"), (char_length("_all") - kept).alias("lost_chars"), held.alias("stored")
+    )
+
+
 def pass_summary(history: DataFrame) -> DataFrame:
     """Per process and pass: rows, successes, failures, objects, time span."""
     return history.groupBy("process", "pass_number").agg(

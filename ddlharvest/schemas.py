@@ -105,6 +105,18 @@ HISTORY = T.StructType(
 )
 HISTORY_COLUMNS: list[str] = HISTORY.fieldNames()
 
+SOURCE_REQUESTS = T.StructType(
+    [
+        T.StructField("request_id", T.LongType()),
+        T.StructField("database_name", T.StringType()),
+        T.StructField("object_name", T.StringType()),
+        T.StructField("table_kind", T.StringType()),
+        T.StructField("pass_number", T.IntegerType()),
+        T.StructField("request_time", T.TimestampType()),
+        T.StructField("end_time", T.TimestampType()),
+    ]
+)
+
 IDENTITY: list[str] = ["db", "object", "object_type"]
 
 OBJECT_SET = T.StructType(

@@ -1,7 +1,8 @@
 """Readers for the engine's inputs, always with declared schemas.
 
 A run's inputs are a catalog snapshot (`source_databases`, `source_objects`),
-the source's recorded definition replies (`source_replies`), the include and
+the source's recorded definition replies (`source_replies`), its request log
+(`source_requests`), the include and
 exclude lists (`include_lines`, `exclude_lines`) and the migration history.
 Snapshots are Parquet tables named `<folder>/<table>.parquet`; a live catalog
 can be read through JDBC instead (`read_catalog_jdbc`), and lists can come
@@ -24,6 +25,7 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "source_databases": S.SOURCE_DATABASES,
     "source_objects": S.SOURCE_OBJECTS,
     "source_replies": S.SOURCE_REPLIES,
+    "source_requests": S.SOURCE_REQUESTS,
     "include_lines": S.OBJECT_LIST_LINES,
     "exclude_lines": S.OBJECT_LIST_LINES,
     "migration_history": S.HISTORY,
@@ -68,6 +70,9 @@ class SourceTables:
     def replies(self, spark: SparkSession) -> DataFrame:
         return self.read(spark, "source_replies")
 
+    def requests(self, spark: SparkSession) -> DataFrame:
+        return self.read(spark, "source_requests")
+
     def lines(self, spark: SparkSession, which: str) -> DataFrame:
         if which not in ("include", "exclude"):
             raise ValueError(f"list must be 'include' or 'exclude', not {which!r}")
