@@ -199,20 +199,23 @@ def _candidates(spark, reps: DataFrame, trees: int, similarity: float, folder: s
     names = [f"node{level}" for level in range(DEPTH)]
     steps = [F.get("nodes", F.col("tree") * DEPTH + level).alias(name) for level, name in enumerate(names)]
     paths = reps.select("class", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"), "nodes").select("class", *steps)
-    met = written(paths.groupBy(names[0]).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(names[0]), "met")
-    paths = written(paths.join(met, names[0], "left_semi"), "paths")
+    met = written(paths.groupBy(names[0]).agg(F.count(F.lit(1)).alias("size")).where("size > 1"), "met")
+    paths = written(paths.join(met, names[0]), "paths")
+    # Most nodes are small at the first level, and their members are known at once.
+    members = paths.where(F.col("size") <= SMALL_NODE).select(F.col(names[0]).alias("node"), "class")
+    paths = paths.where(F.col("size") > SMALL_NODE).drop("size")
     left = written(paths.groupBy(*names).agg(F.count(F.lit(1)).alias("n"), F.min("class").alias("least")), "distinct-paths")
-    chosen = []  # for each path the first node on it that is small, or else its last one
-    for name in names:
+    chosen = []  # for each other path the first node on it that is small, or else its last one
+    for name in names[1:]:
+        if left.isEmpty():
+            break
         sizes = left.groupBy(name).agg(F.sum("n").alias("size")).where("size > 1")
         left = written(left.join(sizes, name), f"sized-{name}")
         chosen.append(left.where(F.col("size") <= SMALL_NODE).select(names[-1], F.col(name).alias("node"), F.lit(None).cast("binary").alias("least")))
         left = left.where(F.col("size") > SMALL_NODE).drop("size")
-        if left.isEmpty():
-            break
     chosen.append(left.select(names[-1], F.col(names[-1]).alias("node"), "least"))
     placed = paths.select("class", names[-1]).join(written(reduce(DataFrame.unionByName, chosen), "chosen"), names[-1])
-    members = placed.where("least is null").select("node", "class")
+    members = members.unionByName(placed.where("least is null").select("node", "class"))
     # Four standard deviations of the sketch's estimate below the threshold.
     lenient = similarity - 4 * math.sqrt(similarity * (1 - similarity) / SKETCH)
     found = (
