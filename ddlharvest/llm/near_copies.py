@@ -48,7 +48,7 @@ SLICE_BYTES = 4 << 20  # text hashed at a time
 BROADCAST_KEYS = 4_000_000  # keys of 16 bytes that every executor may hold
 
 
-def trees_for(recall: float, similarity: float, depth: int = 4) -> int:
+def trees_for(recall: float, similarity: float, depth: int = DEPTH) -> int:
     """Trees after which a pair at the threshold has met `depth` levels deep with this chance."""
     return math.ceil(math.log(1 - recall) / math.log(1 - similarity**depth))
 

@@ -141,6 +141,11 @@ def test_near_copies(docs, length):
     assert Counter((r.doc_id, r.n_shingles, r.component_id) for r in rows) == components(texts_of(docs), length, 80)
 
 
+def test_trees_keep_the_recall_down_to_the_last_level():
+    missed = (1 - 0.8**near_copies.DEPTH) ** near_copies.trees_for(0.999, 0.8)
+    assert missed <= 0.001
+
+
 def test_large_groups_of_near_copies_are_compared_in_parts(spark, monkeypatch):
     # A chain of texts, each like its neighbours only, and a crowd of copies with one word changed.
     words = [f"w{i}" for i in range(400)]
