@@ -35,6 +35,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ddlharvest.functions.joins import sized
 from ddlharvest.llm.components import connected_components
 from ddlharvest.llm.words import find_words, hash_words, mixed, rolled
 from ddlharvest.session import fresh_dir
@@ -45,7 +46,6 @@ SKETCH = 64  # bytes of a sketch
 TASK_MEMBERS = 400  # members of a candidate group that one task compares
 ASKERS = 100  # members of a larger group that ask first, about
 SLICE_BYTES = 4 << 20  # text hashed at a time
-BROADCAST_KEYS = 4_000_000  # keys of 16 bytes that every executor may hold
 
 
 def trees_for(recall: float, similarity: float, depth: int = DEPTH) -> int:
@@ -259,21 +259,13 @@ def _link_members(length: int, percent: int):
     return run
 
 
-def _to_all(keys: DataFrame) -> DataFrame:
-    """Keys of fixed width, sent to every executor if they are few enough to fit there.
-
-    That keeps whole texts from being shuffled to meet them; more keys are joined by a shuffle.
-    """
-    return F.broadcast(keys) if keys.limit(BROADCAST_KEYS + 1).count() <= BROADCAST_KEYS else keys
-
-
 def _confirmed(spark, docs: DataFrame, reps: DataFrame, groups: DataFrame, length: int, percent: int, folder: str) -> DataFrame:
     """Links (a, b) that hold on full sets and connect every component."""
     sizes = groups.groupBy("root").agg(F.count(F.lit(1)).alias("size"))
     active = reps.join(groups.withColumnRenamed("node", "class"), "class").join(sizes, "root").select("root", "size", "class", F.col("id").alias("rep"), "text_key")
     active.write.parquet(f"{folder}/active")
     active = spark.read.parquet(f"{folder}/active")
-    docs = docs.join(_to_all(active.select("text_key")), "text_key", "left_semi")
+    docs = docs.join(sized(active.select("text_key")), "text_key", "left_semi")
     texts = docs.join(active, docs["id"].eqNullSafe(active["rep"]) & (docs["text_key"] == active["text_key"])).select("root", "size", "class", "text")
     texts.write.parquet(f"{folder}/members")
     members = spark.read.parquet(f"{folder}/members")
@@ -350,10 +342,10 @@ def drop_near_copies(docs: DataFrame, length: int = 5, percent: int = 80, recall
     marked = spark.read.parquet(f"{folder}/marked").withColumnRenamed("text_key", "marked_key")
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs[id_col].alias("id"), F.xxhash64(docs[text_col]).alias("key"))
     same = F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("key") == F.col("marked_key"))
-    out = rows.join(_to_all(marked.select("doc_id", "marked_key")), same, "left_anti").select("row.*")
+    out = rows.join(sized(marked.select("doc_id", "marked_key")), same, "left_anti").select("row.*")
     repeated = marked.where("kept")
     if repeated.isEmpty():
         return out
     # Of rows equal in id and text one stays.
-    once = rows.join(_to_all(repeated.select("doc_id", "marked_key")), same, "left_semi").dropDuplicates(["id", "key"])
+    once = rows.join(sized(repeated.select("doc_id", "marked_key")), same, "left_semi").dropDuplicates(["id", "key"])
     return out.unionByName(once.select("row.*"))

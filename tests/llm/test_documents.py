@@ -166,6 +166,17 @@ def test_drop_near_copies_leaves_one_document_of_each_component(odd_docs):
     assert [t for i, t in found if i is None] == ["only here"]
 
 
+def test_spark_chooses_how_texts_meet_the_marks_of_copies(spark, odd_docs):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        plan = near_copies.drop_near_copies(odd_docs)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(threshold, before)
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_mix_follows_weights_and_hands_shortages_to_siblings(spark):
     text = "a b c d e f g h i j"
     sizes = {("x", "p"): 400, ("x", "q"): 10, ("y", "r"): 300, ("y", "s"): 300}
