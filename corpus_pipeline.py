@@ -36,7 +36,7 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the target weights of their sources ask for them."""
-    return take_mix(mix_sources(docs, queries.source_levels(docs)))
+    return take_mix(mix_sources(docs, queries.source_levels(docs), queries.MIX_WEIGHTS))
 
 
 def piece_encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

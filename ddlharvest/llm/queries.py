@@ -18,6 +18,8 @@ URL_RULES = (
     ("block", "net", "/fr/"),
 )
 GOOD_SCORE = 0.3
+# Target weights of domains and of languages, "" for unknown ones; sources weigh by their size.
+MIX_WEIGHTS = ({"src": 0.98, "": 0.02}, {"en": 0.4, "de": 0.2, "fr": 0.2, "es": 0.18, "": 0.02}, {})
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -61,9 +63,9 @@ def source_levels(docs: DataFrame) -> list[Column]:
 
 
 def source_mix_plan(spark: SparkSession, folder: str) -> DataFrame:
-    """How often each document enters a mix of sources with evened-out weights."""
+    """How often each document enters a mix of sources at the target weights."""
     docs = _table(spark, folder, "documents")
-    mixed = source_mix.mix_sources(docs, source_levels(docs))
+    mixed = source_mix.mix_sources(docs, source_levels(docs), MIX_WEIGHTS)
     return mixed.select("row.doc_id", F.get("levels", F.lit(0)).alias("domain"), F.get("levels", F.lit(1)).alias("lang"), F.get("levels", F.lit(2)).alias("source"), "n_tokens", "copies")
 
 

@@ -52,7 +52,10 @@ def divide(nodes: DataFrame, parent: Sequence[str]) -> DataFrame:
 
 
 def leaf_budgets(leaves: DataFrame, depth: int, weights: Sequence[Mapping[str, float]], budget: float, max_epochs: int, smoothing: float) -> DataFrame:
-    """`share` tokens for each leaf (level0.., tokens). A node without a weight weighs tokens ** smoothing."""
+    """`share` tokens for each leaf (level0.., tokens).
+
+    A node without a weight weighs tokens ** smoothing, on the scale of its siblings' given weights.
+    """
     names = [f"level{i}" for i in range(depth)]
     above = None
     for i in range(depth):
@@ -60,7 +63,10 @@ def leaf_budgets(leaves: DataFrame, depth: int, weights: Sequence[Mapping[str, f
         nodes = leaves.groupBy(*own).agg(F.sum("tokens").cast("double").alias("supply")).where("supply > 0")
         given = F.create_map(*[F.lit(x) for pair in weights[i].items() for x in pair]) if weights[i] else F.lit(None)
         known = F.try_element_at(given, F.col(names[i])) if weights[i] else given
-        nodes = nodes.withColumn("weight", F.coalesce(known.cast("double"), F.pow("supply", F.lit(smoothing)))).where("weight > 0")
+        nodes = nodes.withColumn("given", known.cast("double")).withColumn("smoothed", F.pow("supply", F.lit(smoothing)))
+        siblings = Window.partitionBy(*names[:i]) if i else Window.partitionBy(F.lit(0))
+        scale = F.sum(F.when(F.col("given") > 0, F.col("given"))).over(siblings) / F.sum(F.when(F.col("given") > 0, F.col("smoothed"))).over(siblings)
+        nodes = nodes.withColumn("weight", F.coalesce("given", F.col("smoothed") * F.coalesce(scale, F.lit(1.0)))).where("weight > 0").drop("given", "smoothed")
         nodes = nodes.withColumn("limit", F.col("supply") * F.lit(max_epochs))
         nodes = nodes.withColumn("budget", F.lit(float(budget))) if above is None else nodes.join(above, names[:i])
         above = divide(nodes, names[:i]).select(*own, F.col("share").alias("budget"))

@@ -13,6 +13,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from ddlharvest.llm import exact_copies, near_copies, piece_codec, queries, repetition_rules, rule_ensemble, shard_packing, source_mix, token_files
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -189,6 +190,21 @@ def test_mix_follows_weights_and_hands_shortages_to_siblings(spark):
     assert taken == {("x", "p"): 1820, ("x", "q"): 200, ("y", "r"): 1510, ("y", "s"): 500}
 
 
+def test_languages_enter_the_mix_at_their_target_weights(spark, scratch_dir):
+    # Equal supply for each language, and a fifth one that has no target weight.
+    langs = ["en", "de", "fr", "es", "it"]
+    rows = [(k, "a b c d e f g h i j", langs[k % 5], "src1") for k in range(5000)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").write.parquet(f"{scratch_dir}/documents.parquet")
+    plan = queries.source_mix_plan(spark, scratch_dir)
+    taken = {r.lang: r.n for r in plan.groupBy("lang").agg(F.sum("copies").alias("n")).collect()}
+    given = queries.MIX_WEIGHTS[1]
+    weights = {lang: given.get(lang, sum(given[x] for x in langs[:4]) / 4) for lang in langs}
+    for lang in langs:
+        assert taken[lang] == pytest.approx(5000 * weights[lang] / sum(weights.values()), abs=1)
+    mixed = corpus_pipeline.source_mix(spark, spark.read.parquet(f"{scratch_dir}/documents.parquet"), scratch_dir)
+    assert {r.lang: r["count"] for r in mixed.groupBy("lang").count().collect()} == taken
+
+
 def test_mix_prefix_is_the_longest_that_fits(docs, monkeypatch):
     monkeypatch.setattr(source_mix, "SLICE_ROWS", 3)
     mixed = source_mix.mix_sources(docs, queries.source_levels(docs), budget_share=0.5)
