@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ddlharvest.session import fresh_dir
 
-MAX_LABELLED = 50_000  # labelled documents that a fit uses; more are sampled by a hash of their statistics
+MAX_LABELLED = 50_000  # labelled documents that a fit uses; more are sampled by a hash of their ids
 
 # Characters counted for each share of the text.
 CLASSES = {"symbols": "#*$%&|<>", "digits": "0123456789", "stops": ".!?", "capitals": "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "breaks": "\n"}
@@ -89,10 +89,10 @@ def fit_rules(labelled: DataFrame, label_col: str = "label", trees: int = 12, de
     """Fit on measured documents with a label of 0 or 1, on a sample of them above MAX_LABELLED rows."""
     spark = labelled.sparkSession
     folder = fresh_dir(spark, "rule-ensemble")
-    labelled.where(labelled[label_col].isNotNull()).select(labelled[label_col].cast("double").alias("label"), *STATISTICS).write.parquet(f"{folder}/labelled")
+    labelled.where(labelled[label_col].isNotNull()).select("doc_id", labelled[label_col].cast("double").alias("label"), *STATISTICS).write.parquet(f"{folder}/labelled")
     rows = spark.read.parquet(f"{folder}/labelled")
     share = min(1.0, MAX_LABELLED / max(rows.count(), 1))
-    part = F.pmod(F.xxhash64(*STATISTICS), F.lit(1_000_000)) < F.lit(int(1_000_000 * share))
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.lit(int(1_000_000 * share))
     rows.where(part).write.parquet(f"{folder}/measured")
     measured = spark.read.parquet(f"{folder}/measured").coalesce(8)
     classes = measured.agg(F.count(F.lit(1)), F.coalesce(F.avg("label"), F.lit(0.5))).first()

@@ -297,6 +297,16 @@ def test_quality_rules_learn_what_labels_mark(spark):
     assert np.mean([r.predicted == r.quality for r in scores]) > 0.9
 
 
+def test_copies_of_a_text_are_sampled_one_by_one(spark, monkeypatch):
+    monkeypatch.setattr(rule_ensemble, "MAX_LABELLED", 100)
+    texts = ["Plain words. They end.", "# # 1 2 3 # #"]
+    docs = spark.createDataFrame([(k, texts[k % 2]) for k in range(2000)], "doc_id long, text string")
+    measured = rule_ensemble.measure_documents(docs)
+    model = rule_ensemble.fit_rules(measured.withColumn("label", F.when(F.col("doc_id") % 2 == 0, 1).otherwise(0)))
+    scores = {r.doc_id: r.score for r in rule_ensemble.score_documents(measured, model).where("doc_id < 2").collect()}
+    assert scores[0] > 0.5 > scores[1]
+
+
 def test_scores_are_defined_for_every_row(odd_docs):
     measured = rule_ensemble.measure_documents(odd_docs)
     labelled = measured.withColumn("label", F.when(F.col("doc_id") == 9, 0).when(F.col("doc_id") < 9, 1))
