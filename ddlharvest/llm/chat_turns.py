@@ -73,7 +73,7 @@ def fingerprint(paths: Column) -> Column:
 
 
 def _known(paths: tuple[str, ...]) -> Column:
-    return fingerprint(F.array(*[F.lit(p) for p in sorted(paths)]))
+    return fingerprint(F.array(*[F.lit(p) for p in sorted(paths)]).cast("array<string>"))
 
 
 def turns_from_json(records: DataFrame, record_col: str) -> DataFrame:
@@ -88,11 +88,14 @@ def turns_from_json(records: DataFrame, record_col: str) -> DataFrame:
 
 def turns_from_columns(records: DataFrame, id_col: str) -> DataFrame:
     """`id_col` and `turns` of typed records; the schema without the id column has the layout."""
-    paths = sorted(field_paths(records.drop(id_col).schema))
-    known = [mapping for own, mapping in LAYOUTS.values() if sorted(own) == paths]
-    if not known:
-        raise ValueError(f"no mapping for the layout {paths}")
-    return records.select(id_col, F.expr(known[0]).cast(TURNS).alias("turns"))
+    paths = tuple(field_paths(records.drop(id_col).schema))
+    mapping = F.lit(None).cast("string")
+    for own, turns in LAYOUTS.values():
+        mapping = F.when(_known(paths) == _known(own), F.lit(turns)).otherwise(mapping)
+    chosen = records.sparkSession.range(1).select(mapping).first()[0]
+    if chosen is None:
+        raise ValueError(f"no mapping for the layout {sorted(paths)}")
+    return records.select(id_col, F.expr(chosen).cast(TURNS).alias("turns"))
 
 
 def gather_messages(rows: DataFrame, id_col: str = "conv_id", turn_col: str = "turn", role_col: str = "role", text_col: str = "text") -> DataFrame:

@@ -88,6 +88,18 @@ def test_records_of_any_layout_become_the_same_turns(spark):
     assert [tuple(t) for t in chat_turns.turns_from_columns(typed, "id").first().turns] == got[0]
 
 
+def test_typed_records_select_their_mapping_by_fingerprint(spark, monkeypatch):
+    typed = spark.createDataFrame([(1, "q", "a")], "id int, response string, prompt string")
+    assert [tuple(t) for t in chat_turns.turns_from_columns(typed, "id").first().turns] == [("user", "a"), ("assistant", "q")]
+    for unknown in (typed.select("id", "prompt"), typed.select("id")):
+        with pytest.raises(ValueError, match="no mapping"):
+            chat_turns.turns_from_columns(unknown, "id")
+    # Without a fingerprint no layout is recognised.
+    monkeypatch.setattr(chat_turns, "fingerprint", lambda paths: F.lit(None).cast("bigint"))
+    with pytest.raises(ValueError, match="no mapping"):
+        chat_turns.turns_from_columns(typed, "id")
+
+
 def test_unlearnt_roles_add_nothing_to_the_loss(spark):
     chats = chat_turns.turns_from_columns(chat_turns.gather_messages(chat_rows(spark).where("role = 'user'")), "conv_id")
     assert chat_turns.read_turns(chat_turns.format_turns(chats)).agg(F.max(F.length("learnt"))).first()[0] == 0
