@@ -4,8 +4,7 @@ The model's compiled character map (a double-array trie) rewrites the longest
 prefix it knows at each position; what it rewrites is recorded byte by byte, so
 that every piece of the normalised text projects back to a span of bytes of the
 text as it was. Pieces come from the sentencepiece library, which is given the
-normalised text with its own normalisation switched off; where no piece of the
-model reaches over a word's start, words are encoded one by one and remembered.
+normalised text whole, with its own normalisation switched off.
 
 Texts are read whole inside one map: no shuffle, and memory is bounded by the
 Arrow batch and the longest text. A null text counts as empty and gives just the
@@ -24,10 +23,8 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 
-from ddlharvest.llm.chunk_ids import ChunkIds
-
 SPACE = "▁"
-ROWS = 128  # documents in a returned batch
+ROWS = 64  # documents in a returned batch
 NORMALIZER_FIELD, CHARSMAP, DUMMY_PREFIX, TRIM_SPACES, ESCAPE_SPACES = 3, 2, 3, 4, 5
 
 
@@ -103,12 +100,9 @@ class PieceCodec:
         names = [self.library.id_to_piece(i) for i in range(self.library.vocab_size())]
         self.unknown = self.library.unk_id()
         self.lengths = np.array([1 if self.library.is_byte(i) else len(n.encode()) for i, n in enumerate(names)])
-        by_word = self.library.piece_to_id(SPACE) != self.unknown and not any(re.search(f"[^{SPACE}]{SPACE}", n) for n in names)
-        self.words = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+" if by_word else "(?s).+")
         # Symbols that the model's author fixed are never rewritten.
         fixed = [names[i].encode() for i, p in enumerate(message_fields(proto)[1]) if message_fields(p).get(3, [1])[-1] == 4]
         self.fixed = re.compile(b"|".join(map(re.escape, sorted(fixed, key=len, reverse=True)))) if fixed else None
-        self.known = ChunkIds(lambda words: self.pieces.encode(words, num_threads=1))
 
     def normalize(self, text: str) -> tuple[str, np.ndarray]:
         """The normalised text; for each of its bytes, and its end, the byte of `text` it comes from."""
@@ -163,19 +157,19 @@ class PieceCodec:
         """
         normalized = [self.normalize(text) for text in texts]
         out = []
-        for packed, (text, source) in zip(self.known.join([self.words.findall(n) for n, _ in normalized]), normalized, strict=True):
-            ids = np.frombuffer(packed, "<u4")
+        for found, (text, source) in zip(self.pieces.encode([n for n, _ in normalized], num_threads=1), normalized, strict=True):
+            ids = np.array(found, "<u4")
             lengths = self.lengths[ids]
             if (ids == self.unknown).any():
                 # An unknown piece covers whatever stands there.
-                lengths = np.array([len(p.encode()) for word in self.words.findall(text) for p in self.pieces.encode(word, out_type=str)])
+                lengths = np.array([len(p.encode()) for p in self.pieces.encode(text, out_type=str)])
             out.append((ids, source[np.cumsum(lengths)]))
         return out
 
 
 @lru_cache(maxsize=2)
 def codec_for(model_path: str) -> PieceCodec:
-    """The codec of a model file, kept with its known words for later tasks of the process."""
+    """The codec of a model file, kept for later tasks of the process."""
     return PieceCodec(model_path)
 
 

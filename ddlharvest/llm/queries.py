@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ddlharvest.llm import chat_turns, exact_copies, near_copies, piece_codec, repetition_rules, rule_ensemble, shard_packing, source_mix, token_files, url_templates
+from ddlharvest.llm import chat_repair, chat_turns, exact_copies, near_copies, piece_codec, repetition_rules, rule_ensemble, shard_packing, source_mix, token_counts, token_files, url_templates, whitening
 
 SHARDS = 16
 URL_RULES = (
@@ -18,6 +18,9 @@ URL_RULES = (
     ("block", "net", "/fr/"),
 )
 GOOD_SCORE = 0.3
+CONTEXT = 1024  # tokens that fit the context of the model the counts are for
+COMPONENTS = 32
+PER_UNIT, OFFSET = 64, 1_000_000  # fixed-point form of embedding entries
 # Target weights of domains and of languages, "" for unknown ones; sources weigh by their size.
 MIX_WEIGHTS = ({"src": 0.98, "": 0.02}, {"en": 0.4, "de": 0.2, "fr": 0.2, "es": 0.18, "": 0.02}, {})
 
@@ -101,3 +104,20 @@ def chat_digests(rows: DataFrame) -> DataFrame:
         "conv_id", F.size("read_turns").cast("bigint").alias("n_turns"), F.sha2(F.array_join(turns, ""), 256).alias("turns_sha256"),
         F.length("learnt").cast("bigint").alias("loss_chars"), F.sha2("learnt", 256).alias("loss_sha256"), F.length("formatted").cast("bigint").alias("formatted_chars"),
     )
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds one context."""
+    return token_counts.count_tokens(_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), limit=CONTEXT)
+
+
+def chat_repairs(rows: DataFrame, every: DataFrame) -> DataFrame:
+    """Faults of each conversation and its cheapest repair; `every` lists the conversations."""
+    return chat_repair.report_repairs(rows, every)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The whitened components of every embedding."""
+    vectors = whitening.fixed_point(_table(spark, folder, "embeddings"), "vec_id", "embedding", PER_UNIT, OFFSET)
+    # Null where the exact sum of squares exceeds a long.
+    return whitening.whiten(vectors, COMPONENTS).withColumn("deviation", F.expr("try_cast(deviation AS bigint)"))

@@ -12,15 +12,17 @@ sequence as a view without copying. Each task writes one file under a name of
 its own, at one go; a manifest names the files of the tasks that succeeded, so
 retried and speculative tasks leave nothing that a reader would see.
 
-Defined results: a null text counts as empty and still gets its end id. Rows of
+Defined results: a null text counts as empty and still gets its end id. Strings of
+added tokens in a text get the ids that the tokenizers library gives them. Rows of
 equal id follow each other in the order of their text's hash. Null ids come first.
 """
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -35,7 +37,7 @@ from ddlharvest.session import fresh_dir
 
 BATCH = 64  # sequences of a record batch
 ROWS = 128  # documents encoded at a time
-# A single space between two printable ASCII characters or letters always starts a new word.
+# In byte-level tokenizers a single space between two printable ASCII characters or letters always starts a new word.
 CUT = re.compile(r"(?<=[!-~À-ÖØ-öø-ÿ])(?= [!-~À-ÖØ-öø-ÿ])")
 
 
@@ -45,14 +47,19 @@ def open_store(uri: str) -> tuple[arrow_fs.FileSystem, str]:
 
 
 @lru_cache(maxsize=2)
-def _encoder(path: str) -> tuple[ChunkIds, int]:
-    """Known words and vocabulary size of a byte-level tokenizer file."""
+def _encoder(path: str) -> tuple[ChunkIds, Callable[[str], list[str]], int]:
+    """Known chunks of a tokenizer file, how to cut a text into them, and the vocabulary's size."""
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True  # their strings are ordinary text in a document
+    spec = json.loads(tokenizer.to_str())
+    split = spec["pre_tokenizer"] or {}
+    by_word = (
+        split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space") and not spec["normalizer"]
+        and not any(" " in t["content"] or t["lstrip"] or t["rstrip"] or t["single_word"] for t in spec["added_tokens"])
+    )
     encode = lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-    return ChunkIds(encode), tokenizer.get_vocab_size()
+    return ChunkIds(encode), CUT.split if by_word else lambda text: [text], tokenizer.get_vocab_size()
 
 
 class _Writer:
@@ -123,13 +130,13 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, folder: str, length: int
     target = f"{folder}/tokens"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, vocabulary = _encoder(tokenizer_path)
+        known, cut, vocabulary = _encoder(tokenizer_path)
         writer = None
         for batch in batches:
             for start in range(0, len(batch), ROWS):
                 part = batch.slice(start, ROWS)
                 writer = writer or _Writer(target, length, np.uint16 if max(vocabulary, end_id + 1) <= 1 << 16 else np.uint32)
-                texts = words.join([CUT.split(t or "") for t in part.column("text").to_pylist()])
+                texts = known.join([cut(t or "") for t in part.column("text").to_pylist()])
                 for doc_id, packed in zip(part.column("id").to_pylist(), texts, strict=True):
                     writer.add(doc_id, np.append(np.frombuffer(packed, "<u4"), np.uint32(end_id)))
         if writer:

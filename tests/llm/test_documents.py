@@ -218,7 +218,6 @@ def test_mix_prefix_is_the_longest_that_fits(docs, monkeypatch):
 def test_token_files_round_trip(docs):
     path = queries.tokenizer_file("byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     rows = sorted(token_files.encode_to_files(docs, path, length=64).collect(), key=lambda r: r.start)
     at = 0
     for r in rows:
@@ -247,12 +246,12 @@ def test_sequences_are_views_of_equal_length(odd_docs, scratch_dir):
 def test_words_encoded_alone_give_the_ids_of_the_whole_text():
     path = queries.tokenizer_file("byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     draw = np.random.default_rng(2)
     parts = ["a", "B", "é", " ", "  ", "\n", "\t", "'s", "1", "ß", "漢", "\xa0", "!", "<|endoftext|>", "\U0001f642", " ", "\x85"]
     texts = ["".join(draw.choice(parts, draw.integers(14))) for _ in range(2000)]
-    words, _ = token_files._encoder(path)
-    for text, packed in zip(texts, words.join([token_files.CUT.split(t) for t in texts]), strict=True):
+    texts += ["a <|endoftext|> b", "end.<|endoftext|>Next <|endoftext|>"]
+    known, cut, _ = token_files._encoder(path)
+    for text, packed in zip(texts, known.join([cut(t) for t in texts]), strict=True):
         assert np.frombuffer(packed, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
