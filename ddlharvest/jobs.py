@@ -21,6 +21,7 @@ from ddlharvest.functions.joins import sized
 from ddlharvest.operators import catalog as C
 from ddlharvest.operators import columns
 from ddlharvest.operators import definitions as D
+from ddlharvest.operators import dependencies
 from ddlharvest.operators import history as H
 from ddlharvest.operators import lists as L
 from ddlharvest.operators import reports as R
@@ -278,6 +279,25 @@ def column_changes(spark: SparkSession, folder: str, pass_number: int = 3, unrea
 
 # -- request log ---------------------------------------------------------------
 
+def apply_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Waves in which converted definitions can be created on the target, and the names they miss."""
+    return dependencies.apply_order(dependencies.converted_objects(_t(folder).history(spark)))
+
+
+def blocked_by_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing definitions, with how many objects cannot be created without each."""
+    history = _t(folder).history(spark)
+    return dependencies.blocked_by_failures(dependencies.converted_objects(history), history)
+
+
+def complete_include_list(spark: SparkSession, folder: str, pass_number: int = 3, out_dir: str | None = None) -> DataFrame:
+    """The include list's objects and all that they refer to; the list and what it cannot hold are stored."""
+    t = _t(folder)
+    start = L.resolve_list(t.lines(spark, "include"), t.objects(spark))
+    found = dependencies.with_references(start, t.objects(spark), t.replies(spark), pass_number)
+    return O.write_completed_list(found, t.replies(spark), pass_number, out_dir or fresh_dir(spark, "completed_list"))
+
+
 def request_latency_report(spark: SparkSession, folder: str) -> DataFrame:
     """How long the source took to answer, per pass and kind of object."""
     return Q.request_latency_report(_t(folder).requests(spark))

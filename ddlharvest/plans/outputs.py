@@ -11,11 +11,12 @@ import datetime as dt
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ddlharvest import schemas as S
 from ddlharvest.functions.names import char_length, kind_label, trim_spaces
+from ddlharvest.operators.definitions import attach_definitions, replies_for
 from ddlharvest.operators.history import latest_successes
 from ddlharvest.operators.reports import persistent_failures
 from ddlharvest.sources.files import qualified
@@ -66,6 +67,11 @@ def failures_to_include_list(history: DataFrame) -> DataFrame:
     )
 
 
+def nameable() -> Column:
+    """Whether an explicit list line `db.name` can name the object."""
+    return ~F.col("db").contains(".") & ~F.col("object").contains(".") & ~F.col("object").isin("", "*") & (F.col("db") != "")
+
+
 def unused_objects(inventory: DataFrame, objects: DataFrame, since: dt.datetime) -> DataFrame:
     """Inventory objects last used before `since`, as distinct exclude-list lines.
 
@@ -78,14 +84,29 @@ def unused_objects(inventory: DataFrame, objects: DataFrame, since: dt.datetime)
         kind_label("table_kind").alias("object_type"), old.alias("old"),
     )
     unused = seen.groupBy(*S.IDENTITY).agg(F.every("old").alias("old")).where("old").select(*S.IDENTITY)
-    nameable = ~F.col("db").contains(".") & ~F.col("object").contains(".") & ~F.col("object").isin("", "*") & (F.col("db") != "")
     return (
-        unused.where(nameable)
+        unused.where(nameable())
         .join(inventory, S.IDENTITY, "left_semi")
         .select(F.concat_ws(".", "db", "object").alias("object"), "object_type")
     )
 
 
+def write_completed_list(found: DataFrame, replies: DataFrame, pass_number: int, folder: str) -> DataFrame:
+    """Store the objects of `with_references` as an include list, and what is wrong with some.
+
+    `<folder>/list` holds the list, `<folder>/unnameable` the objects that no list
+    line can name, `<folder>/unfetched` those whose definition cannot be fetched, with
+    the error. Returns all of `found`, read back.
+    """
+    found = write_table(found, f"{folder}/found")
+    objects = found.where("object_type IS NOT NULL").select(*S.IDENTITY)
+    write_object_list(objects.where(nameable()).select(F.concat_ws(".", "db", "object").alias("object"), "object_type"), f"{folder}/list")
+    write_table(objects.where(~nameable()), f"{folder}/unnameable")
+    fetched = attach_definitions(objects, replies_for(objects, replies), pass_number)
+    write_table(fetched.where("error_message IS NOT NULL").select(*S.IDENTITY, "error_message"), f"{folder}/unfetched")
+    return found
+
+
 def read_written_list(spark: SparkSession, path: str) -> DataFrame:
     return read_object_list_csv(spark, path)
 
