@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -57,3 +59,26 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
     return bytes(data).decode("utf-8")
 
+
+def data_files(spark: SparkSession, folder: str) -> list[str]:
+    """Paths of the files under `folder` that readers see, relative to it."""
+    fs, p = _fs_path(spark, folder)
+    if not fs.exists(p):
+        return []
+    root, found, files = fs.makeQualified(p).toUri().getPath(), [], fs.listFiles(p, True)
+    while files.hasNext():
+        path = files.next().getPath().toUri().getPath()[len(root) :].lstrip("/")
+        if not any(part.startswith(("_", ".")) for part in path.split("/")):
+            found.append(path)
+    return sorted(found)
+
+
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Copy one file; readers see it whole or not at all."""
+    fs, p = _fs_path(spark, target)
+    from_fs, from_path = _fs_path(spark, source)
+    jvm = spark.sparkContext._jvm
+    part = jvm.org.apache.hadoop.fs.Path(p.getParent(), f".{p.getName()}.{uuid.uuid4().hex}")
+    jvm.org.apache.hadoop.fs.FileUtil.copy(from_fs, from_path, fs, part, False, spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.rename(part, p) and not fs.exists(p):
+        raise OSError(f"could not create {target}")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ddlharvest import schemas as S
+from ddlharvest.sources.history_store import HistoryStore
 from ddlharvest.streaming.keyed_table import KeyedTable
 
 PASS_COUNTS = T.StructType(
@@ -35,6 +36,21 @@ def read_history_stream(spark: SparkSession, folder: str, max_files_per_trigger:
     return reader.parquet(folder)
 
 
+def stream_store(spark: SparkSession, store: HistoryStore, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The rows of a history store as they are appended, each once, also across compactions.
+
+    The stream takes the files that appends wrote, in whichever folder they lie, and
+    leaves out those that compactions made of them. The store must exist.
+    """
+    root = store.location if store.table is None else store.table_root(spark)
+    stored = T.StructType([field for field in S.HISTORY if field.name != "pass_number"])
+    reader = spark.readStream.schema(stored).format(store.fmt).option("recursiveFileLookup", True).option("pathGlobFilter", "part-*")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    own_pass = F.regexp_extract("_metadata.file_path", r"/pass_number=(-?[0-9]+)/[^/]*$", 1).try_cast("int")
+    return reader.load(root).withColumn("pass_number", own_pass).select(*S.HISTORY_COLUMNS)
+
+
 def pass_counts(history: DataFrame) -> DataFrame:
     """Rows and failures per process and pass (works on batch and stream)."""
     return history.groupBy("process", "pass_number").agg(
