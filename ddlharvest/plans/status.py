@@ -1,52 +1,40 @@
 """An object status table kept current by merging history writes.
 
-The status of an object is an aggregate whose parts merge: attempts add up,
-the latest timestamp wins (a tie keeps Success if any part has it, and the
-greatest pass), and the last success time is the greatest one. Each merged
-batch of history writes therefore only writes its own partial status rows,
-as a delta folder `deltas/status/seq=<n>` with the ids of the writes it
-covers in `deltas/writes/seq=<n>`, written last as the commit mark. Reading
-folds the base and the committed deltas with the same aggregation; every
-`compact_every` batches the fold becomes a new base behind the `_current`
-pointer. A write whose id is already recorded is never merged again, so a
-rerun resumes after the last merged write and merging twice changes nothing.
+The status of an object is an aggregate whose parts merge: attempts add up, the
+latest timestamp wins (a tie keeps Success if any part has it, and the greatest
+pass), and the last success time is the greatest one. Every history write is
+therefore stored as a batch of its own with the status after that write alone, and
+reading combines the batches. A write that has a batch is never merged again, so a
+rerun takes up after the last merged write and merging twice changes nothing; the
+order of writes does not matter, so all new ones are merged by one job.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ddlharvest import schemas as S
+from ddlharvest.functions.joins import sized
 from ddlharvest.operators.history import of_process
-from ddlharvest.operators.reports import latest_object_status
-from ddlharvest.sources.files import read_text, write_text
-from ddlharvest.sources.tables import empty, read_table
+from ddlharvest.sources.batches import put_batches, read_batches
 
-ID = S.IDENTITY
-POINTER = "_current"
-PROCESS = "_process"
-WRITES = T.StructType(
-    [T.StructField("pass_number", T.IntegerType()), T.StructField("timestamp", T.TimestampType())]
-)
+# Times are kept as whole microseconds: local times are ambiguous when clocks go back.
+WRITE = ["of_process", "write_pass", "write_micros"]
+WRITE_TYPES = "of_process string, write_pass int, write_micros bigint"
 
 
-def fold_status(parts: DataFrame) -> DataFrame:
-    """Merge partial status rows per identity (associative and commutative)."""
+def fold_status(parts: DataFrame, *keys: str) -> DataFrame:
+    """Merge partial status rows per identity and `keys` (associative and commutative)."""
     ok = F.col("status") == F.lit(S.SUCCESS)
-    merged = parts.groupBy(*ID).agg(
+    merged = parts.groupBy(*keys, *S.IDENTITY).agg(
         F.sum("attempts").alias("attempts"),
         F.max(F.struct(F.col("last_time").alias("t"), ok.alias("ok"))).alias("_ok"),
         F.max(F.struct(F.col("last_time").alias("t"), F.col("last_pass").alias("p"))).alias("_p"),
         F.max("last_success_time").alias("last_success_time"),
     )
     return merged.select(
-        *ID,
+        *keys, *S.IDENTITY,
         F.col("attempts").cast("bigint").alias("attempts"),
         F.when(F.col("_ok.ok"), F.lit(S.SUCCESS)).otherwise(F.lit(S.FAILURE)).alias("status"),
         F.col("_p.p").cast("int").alias("last_pass"),
@@ -55,110 +43,22 @@ def fold_status(parts: DataFrame) -> DataFrame:
     )
 
 
-class StatusTable:
-    """A status table at `root`: a base version plus committed delta batches."""
-
-    def __init__(self, spark: SparkSession, root: str, compact_every: int = 16) -> None:
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.compact_every = max(1, compact_every)
-
-    def _pointer(self) -> tuple[str | None, int]:
-        text = read_text(self.spark, f"{self.root}/{POINTER}")
-        if not text:
-            return None, -1
-        state = json.loads(text)
-        return state["base"], int(state["covered"])
-
-    def claim(self, process: str) -> None:
-        """Tie the table to one process; a table of another process is refused."""
-        path = f"{self.root}/{PROCESS}"
-        owner = read_text(self.spark, path)
-        if owner is None:
-            write_text(self.spark, path, process)
-        elif owner != process:
-            raise ValueError(f"the status table at {self.root} belongs to process {owner!r}, not {process!r}")
-
-    def _deltas(self, kind: str, schema: T.StructType, upto: int | None = None) -> DataFrame:
-        _, covered = self._pointer()
-        full = T.StructType([*schema.fields, T.StructField("seq", T.LongType())])
-        df = read_table(self.spark, f"{self.root}/deltas/{kind}", full).filter(F.col("seq") > F.lit(covered))
-        if upto is not None:
-            df = df.filter(F.col("seq") <= F.lit(upto))
-        return df
-
-    def _base(self, kind: str, schema: T.StructType) -> DataFrame:
-        base, _ = self._pointer()
-        if base is None:
-            return empty(self.spark, schema)
-        return read_table(self.spark, f"{self.root}/{base}/{kind}", schema)
-
-    def merged_writes(self, upto: int | None = None) -> DataFrame:
-        """Ids of every history write already merged."""
-        delta = self._deltas("writes", WRITES, upto).select(*WRITES.fieldNames())
-        return self._base("writes", WRITES).unionByName(delta)
+def read_status(spark: SparkSession, root: str, process: str = S.EXTRACTION) -> DataFrame:
+    """The current status of every object in the table at `root`."""
+    return fold_status(read_batches(spark, root, S.STATUS, WRITE_TYPES).where(F.col("of_process") == process))
 
-    def read(self, upto: int | None = None) -> DataFrame:
-        committed = self._deltas("writes", WRITES, upto).select("seq").distinct()
-        delta = self._deltas("status", S.STATUS, upto).join(committed, "seq", "left_semi").drop("seq")
-        return fold_status(self._base("status", S.STATUS).unionByName(delta))
 
-    def _next_seq(self) -> int:
-        _, covered = self._pointer()
-        top = self._deltas("writes", WRITES).agg(F.max("seq")).first()[0]
-        return max(covered, -1 if top is None else int(top)) + 1
-
-    def upsert(self, batch_status: DataFrame, writes: DataFrame) -> None:
-        """Record one batch: its partial status rows, then its write ids as the commit mark."""
-        seq = self._next_seq()
-        batch_status.select(*S.STATUS.fieldNames()).write.mode("overwrite").parquet(
-            f"{self.root}/deltas/status/seq={seq}"
-        )
-        writes.select(*WRITES.fieldNames()).write.mode("overwrite").parquet(f"{self.root}/deltas/writes/seq={seq}")
-        if (seq + 1) % self.compact_every == 0:
-            self.compact(seq)
-
-    def compact(self, upto: int) -> None:
-        """Write the fold up to delta `upto` as a new base, then switch to it."""
-        version = f"v-{uuid.uuid4().hex[:12]}"
-        self.read(upto).write.mode("overwrite").parquet(f"{self.root}/{version}/status")
-        self.merged_writes(upto).distinct().write.mode("overwrite").parquet(f"{self.root}/{version}/writes")
-        write_text(self.spark, f"{self.root}/{POINTER}", json.dumps({"base": version, "covered": upto}))
-
-
-def merge_object_status(
-    history: DataFrame,
-    root: str,
-    process: str = S.EXTRACTION,
-    writes_per_batch: int = 1,
-    compact_every: int = 16,
-) -> DataFrame:
-    """Merge every not-yet-merged history write into the status table at `root`.
-
-    Writes are merged in timestamp order, `writes_per_batch` at a time. The list
-    of pending write ids (one small row per write) is the only thing collected.
-    """
+def merge_object_status(history: DataFrame, root: str, process: str = S.EXTRACTION) -> DataFrame:
+    """Merge every history write that is new into the status table at `root`."""
     spark = history.sparkSession
-    table = StatusTable(spark, root, compact_every)
-    table.claim(process)
-    rows = of_process(history, process)
-    # Times stay whole microseconds outside Spark: local times are ambiguous when clocks go back.
-    pending = (
-        rows.select("pass_number", "timestamp").distinct()
-        .join(table.merged_writes(), ["pass_number", "timestamp"], "left_anti")
-        .select("pass_number", F.unix_micros("timestamp").alias("micros"))
-        .orderBy("micros", "pass_number")
-        .collect()
+    rows = of_process(history, process).withColumns(
+        {"of_process": F.lit(process), "write_pass": F.col("pass_number"), "write_micros": F.unix_micros("timestamp")}
+    )
+    merged = read_batches(spark, root, S.STATUS, WRITE_TYPES).select(*WRITE).distinct()
+    new = rows.join(sized(merged), WRITE, "left_anti")
+    attempts = new.select(
+        *WRITE, *S.IDENTITY, F.lit(1).alias("attempts"), F.col("result").alias("status"), F.col("pass_number").alias("last_pass"),
+        F.col("timestamp").alias("last_time"), F.when(F.col("result") == S.SUCCESS, F.col("timestamp")).alias("last_success_time"),
     )
-    for start in range(0, len(pending), max(1, writes_per_batch)):
-        chunk = pending[start : start + writes_per_batch]
-        ids = spark.createDataFrame([(r["pass_number"], r["micros"]) for r in chunk], "pass_number int, micros bigint")
-        ids = ids.select("pass_number", F.timestamp_micros("micros").alias("timestamp"))
-        # Literal passes and times let the scan skip partitions and row groups.
-        written = [
-            (F.col("pass_number") == F.lit(r["pass_number"])) & (F.col("timestamp") == F.timestamp_micros(F.lit(r["micros"])))
-            for r in chunk
-        ]
-        batch = rows.filter(reduce(Column.__or__, written))
-        table.upsert(latest_object_status(batch, process), ids)
-    return table.read()
+    put_batches(fold_status(attempts, *WRITE), root, WRITE)
+    return read_status(spark, root, process)

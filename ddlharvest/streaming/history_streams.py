@@ -2,9 +2,9 @@
 
 The history folder is read as a file stream. Both jobs keep their aggregation
 state in Spark's state store (checkpointed, so a restart counts each row
-once), emit updated keys per micro-batch, and write them as that batch's delta
-of a keyed result table (merge on read, compacted periodically), so a batch
-costs as much as the keys it changed. Neither uses a watermark: rows of old
+once), emit updated keys per micro-batch, and write them as one batch of a result
+table, in which the latest batch of each key counts; so a batch costs as much as
+the keys it changed. Neither uses a watermark: rows of old
 passes can arrive at any time and must still count, and the state is bounded
 by the number of keys (passes or objects), not by time.
 """
@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ddlharvest import schemas as S
+from ddlharvest.sources.batches import put_batches, read_batches
 from ddlharvest.sources.history_store import HistoryStore
-from ddlharvest.streaming.keyed_table import KeyedTable
 
 PASS_COUNTS = T.StructType(
     [
@@ -85,14 +85,13 @@ def object_status(history: DataFrame, process: str = S.EXTRACTION) -> DataFrame:
 
 
 def _run_upserting(
-    spark: SparkSession,
     updates: DataFrame,
-    table: KeyedTable,
+    table_root: str,
     checkpoint: str,
     once: bool,
 ):
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch, batch_id)
+        put_batches(batch.withColumn("batch_id", F.lit(batch_id)), table_root, ["batch_id"])
 
     writer = (
         updates.writeStream.outputMode("update")
@@ -119,9 +118,8 @@ def stream_pass_counts(
     With `once` the stream processes what is there and stops; otherwise the
     started query is returned.
     """
-    table = KeyedTable(spark, table_root, PASS_COUNTS, ["process", "pass_number"])
     updates = pass_counts(read_history_stream(spark, history_folder, max_files_per_trigger))
-    return _run_upserting(spark, updates, table, checkpoint, once)
+    return _run_upserting(updates, table_root, checkpoint, once)
 
 
 def stream_object_status(
@@ -134,14 +132,21 @@ def stream_object_status(
     once: bool = True,
 ):
     """Keep the latest status per object in the table at `table_root`."""
-    table = KeyedTable(spark, table_root, S.STATUS, S.IDENTITY)
     updates = object_status(read_history_stream(spark, history_folder, max_files_per_trigger), process)
-    return _run_upserting(spark, updates, table, checkpoint, once)
+    return _run_upserting(updates, table_root, checkpoint, once)
+
+
+def _latest(spark: SparkSession, table_root: str, schema: T.StructType, keys: list[str]) -> DataFrame:
+    """For each key its row in the latest batch that has one."""
+    values = [c for c in schema.fieldNames() if c not in keys]
+    rows = read_batches(spark, table_root, schema, "batch_id bigint")
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("latest"))
+    return latest.select(*keys, "latest.*").select(*schema.fieldNames())
 
 
 def read_pass_counts(spark: SparkSession, table_root: str) -> DataFrame:
-    return KeyedTable(spark, table_root, PASS_COUNTS, ["process", "pass_number"]).read()
+    return _latest(spark, table_root, PASS_COUNTS, ["process", "pass_number"])
 
 
 def read_object_status(spark: SparkSession, table_root: str) -> DataFrame:
-    return KeyedTable(spark, table_root, S.STATUS, S.IDENTITY).read()
+    return _latest(spark, table_root, S.STATUS, S.IDENTITY)

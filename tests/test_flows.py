@@ -200,14 +200,15 @@ def test_partition_probe_equals_full_scan(spark, scale, scratch_dir):
         assert store.next_pass(spark, process) == H.next_pass_value(history, process)
 
 
-def test_status_merge_compacts_and_resumes(spark, snap, scratch_dir):
+def test_status_merge_resumes_and_repeats(spark, snap, scratch_dir):
     history = snap.history(spark)
     root = f"{scratch_dir}/status"
-    want = bag(R.latest_object_status(history), S.STATUS.fieldNames())
     first_half = history.filter(F.col("pass_number") <= 0)
-    merge_object_status(first_half, root, compact_every=2)
-    merged = merge_object_status(history, root, compact_every=2)
-    assert bag(merged, S.STATUS.fieldNames()) == want
+    merged = merge_object_status(first_half, root)
+    assert bag(merged, S.STATUS.fieldNames()) == bag(R.latest_object_status(first_half), S.STATUS.fieldNames())
+    for _ in range(2):
+        merged = merge_object_status(history, root)
+        assert bag(merged, S.STATUS.fieldNames()) == bag(R.latest_object_status(history), S.STATUS.fieldNames())
 
 
 def test_excluding_a_failed_object_does_not_stop_its_retry(spark, scratch_dir):

@@ -47,11 +47,10 @@ def test_status_merge_keeps_writes_of_the_hour_that_clocks_repeat(spark, scratch
     assert merged == expected and merged[0].attempts == 2
 
 
-def test_status_table_refuses_another_process(spark, scratch_dir):
-    rows = history(spark, [("a", 0, 0, "Success", S.EXTRACTION), ("a", 0, 0, "Success", "ddl_apply")])
-    merge_object_status(rows, f"{scratch_dir}/status")
-    with pytest.raises(ValueError, match="belongs to process"):
-        merge_object_status(rows, f"{scratch_dir}/status", process="ddl_apply")
+def test_status_table_keeps_processes_apart(spark, scratch_dir):
+    rows = history(spark, [("a", 0, 0, "Success", S.EXTRACTION), ("a", 0, 0, "Failure", "ddl_apply"), ("a", 0, 0, "Failure", "ddl_apply ")])
+    for process in (S.EXTRACTION, "ddl_apply", "ddl_apply ", S.EXTRACTION):
+        assert merge_object_status(rows, f"{scratch_dir}/status", process).collect() == latest_object_status(rows, process).collect()
 
 
 class OwnRow:
