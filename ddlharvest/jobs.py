@@ -25,6 +25,7 @@ from ddlharvest.operators import dependencies
 from ddlharvest.operators import history as H
 from ddlharvest.operators import lists as L
 from ddlharvest.operators import reports as R
+from ddlharvest.operators import renames
 from ddlharvest.operators import requests as Q
 from ddlharvest.operators.scoring import predict_fetch_failure as _predict
 from ddlharvest.operators.sampling import pilot_sample as _pilot
@@ -308,6 +309,31 @@ def source_load(spark: SparkSession, folder: str) -> DataFrame:
     return Q.source_load(_t(folder).requests(spark))
 
 
+def source_outages(spark: SparkSession, folder: str, gap_seconds: int = 10) -> DataFrame:
+    """Spells in which the source dropped connections, and how many objects stayed unanswered."""
+    return Q.source_outages(_t(folder).requests(spark), gap_seconds * 1_000_000)
+
+
+def request_of_attempt(spark: SparkSession, folder: str, unrequested_dir: str | None = None) -> DataFrame:
+    """The history write that records each request; writes without a request are stored."""
+    t = _t(folder)
+    writes = Q.history_writes(t.history(spark))
+    matched = sized(Q.request_writes(t.requests(spark), writes))
+    O.write_table(Q.unrequested_writes(matched, writes), unrequested_dir or fresh_dir(spark, "unrequested_writes"))
+    return Q.request_of_attempt(matched)
+
+
+def fetch_batches(spark: SparkSession, folder: str, n: int = 24) -> DataFrame:
+    """A full pass in batches of nearly equal expected duration."""
+    return Q.fetch_batches(apply_exclusions(spark, folder), _t(folder).requests(spark), n)
+
+
+def renamed_objects(spark: SparkSession, folder: str, pass_number: int = 3) -> DataFrame:
+    """Dropped objects that live on under a new name."""
+    t = _t(folder)
+    return renames.renamed_objects(t.history(spark), t.objects(spark), _inventory(spark, folder), t.replies(spark), pass_number)
+
+
 # -- history -----------------------------------------------------------------
 
 def read_history(spark: SparkSession, folder: str) -> DataFrame:

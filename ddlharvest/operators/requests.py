@@ -1,8 +1,8 @@
 """Reports over the source's log of definition requests.
 
-Both reports are exact at any size: requests are counted map-side by coarse
-steps of time first, and only those counts are put in order. No task sorts all
-requests of a pass or a kind, however large its share.
+All reports are exact at any size: requests are dealt out or counted by steps of
+time first, and only what is left of each step is put in order. No task sorts all
+requests of a pass, a kind or an object, however large its share.
 """
 
 from __future__ import annotations
@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ddlharvest import schemas as S
 from ddlharvest.functions.joins import sized
+from ddlharvest.functions.names import fold, kind_code, kind_label, trim_spaces
+from ddlharvest.functions.ranking import with_sum_before
 
 MINUTE = 60_000_000
 DAY = 24 * 60 * MINUTE
@@ -102,3 +105,107 @@ def source_load(requests: DataFrame) -> DataFrame:
     # Requests begun earlier all run at the minute's start, unless something happens at that very instant.
     peak = F.greatest(F.when(F.col("first") > F.col("minute"), F.col("base")), F.col("base") + F.col("highest"))
     return within.select(F.timestamp_micros("minute").alias("minute"), "started", "ended", peak.alias("peak"), (F.col("base") + F.col("change")).alias("carried"))
+
+
+def source_outages(requests: DataFrame, gap_us: int = 10_000_000) -> DataFrame:
+    """Spells in which the source dropped requests, each at most `gap_us` after the one before.
+
+    dropped and answered count the requests of a spell by how they ended, unanswered
+    the objects and passes of dropped ones that no later request answered.
+    """
+    at = F.unix_micros("request_time")
+    asked = F.struct("database_name", "object_name", "table_kind", "pass_number").alias("asked")
+    rows = requests.where("request_time is not null").select(at.alias("at"), asked, F.col("end_time").isNull().alias("lost"))
+    lost = rows.where("lost")
+    times = lost.groupBy("at").agg(F.count(F.lit(1)).alias("n")).withColumn("day", _start_of(F.col("at"), DAY))
+    in_day, so_far = Window.partitionBy("day").orderBy("at"), (Window.unboundedPreceding, Window.currentRow)
+    times = times.withColumn("opens", (F.coalesce(F.col("at") - F.lag("at").over(in_day) > gap_us, F.lit(True))).cast("int"))
+    spells = times.withColumn("spell", F.sum("opens").over(in_day.rowsBetween(*so_far))).groupBy("day", "spell")
+    spells = sized(spells.agg(F.min("at").alias("first"), F.max("at").alias("last"), F.sum("n").alias("dropped")))
+    # Spells of one day lie more than a gap apart, so their number is bounded by the time the log spans.
+    overall = Window.orderBy("first")
+    opens = F.coalesce(F.col("first") - F.lag("last").over(overall) > gap_us, F.lit(True)).cast("int")
+    joined = spells.withColumn("opens", opens).withColumn("outage", F.sum("opens").over(overall.rowsBetween(*so_far)))
+    outages = sized(joined.groupBy("outage").agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("dropped").alias("dropped")))
+
+    minutes = F.sequence(_start_of(F.col("first"), MINUTE), F.col("last"), F.lit(MINUTE))
+    covered = outages.select("outage", "first", "last", F.explode(minutes).alias("minute"))
+    inside = rows.withColumn("minute", _start_of(F.col("at"), MINUTE)).join(covered, "minute").where("at between first and last")
+    answered = inside.where("not lost").groupBy("outage").agg(F.count(F.lit(1)).alias("answered"))
+    last_lost = inside.where("lost").groupBy("outage", "asked").agg(F.max("at").alias("last_lost"))
+    last_answer = rows.where("not lost").groupBy("asked").agg(F.max("at").alias("last_answer"))
+    open_ = last_lost.join(last_answer, "asked", "left").where("last_answer is null or last_answer <= last_lost")
+    unanswered = open_.groupBy("outage").agg(F.count(F.lit(1)).alias("unanswered"))
+    zero = lambda c: F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+    return outages.join(answered, "outage", "left").join(unanswered, "outage", "left").select(
+        F.timestamp_micros("first").alias("first_time"), F.timestamp_micros("last").alias("last_time"), "dropped", zero("answered"), zero("unanswered")
+    )
+
+
+def history_writes(history: DataFrame) -> DataFrame:
+    """`attempt` (object and pass), `at` and `ok` of each write of the extraction, its mistyped process included."""
+    attempt = F.struct("db", "object", "object_type", "pass_number").alias("attempt")
+    rows = history.where(fold("process") == S.EXTRACTION)
+    ok = F.coalesce(F.bool_or(F.col("result") == S.SUCCESS), F.lit(False))
+    return rows.groupBy(attempt, F.unix_micros("timestamp").alias("at")).agg(ok.alias("ok"))
+
+
+def request_writes(requests: DataFrame, writes: DataFrame) -> DataFrame:
+    """Each request with its `attempt` and the latest of `writes` not after it, as `written` (at, ok).
+
+    Requests and writes of an attempt are dealt out by day. The last write of each
+    day is carried to the days after it, so an attempt with very many requests is
+    spread over tasks.
+    """
+    attempt = F.struct(
+        trim_spaces("database_name").alias("db"), trim_spaces("object_name").alias("object"), kind_label("table_kind").alias("object_type"), "pass_number"
+    )
+    none = F.lit(None)
+    events = writes.select("attempt", "at", F.struct("at", "ok").alias("write"), none.cast("bigint").alias("request_id"), F.lit(False).alias("sent")).unionByName(
+        requests.select(attempt.alias("attempt"), F.unix_micros("request_time").alias("at"), none.cast("struct<at:bigint,ok:boolean>").alias("write"), "request_id", F.lit(True).alias("sent"))
+    ).withColumn("day", _start_of(F.coalesce("at", F.lit(0)), DAY))
+    earlier = Window.partitionBy("attempt").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = events.groupBy("attempt", "day").agg(F.max("write").alias("latest"))
+    days = days.select("attempt", "day", F.last("latest", ignorenulls=True).over(earlier).alias("carried"))
+    # A write counts for requests of the same instant.
+    so_far = Window.partitionBy("attempt", "day").orderBy("at", "sent").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    written = F.when(F.col("at").isNotNull(), F.coalesce(F.last("write", ignorenulls=True).over(so_far), F.col("carried")))
+    return events.join(days, ["attempt", "day"]).withColumn("written", written).where("sent").select("request_id", "attempt", "at", "written")
+
+
+def request_of_attempt(matched: DataFrame) -> DataFrame:
+    """One row per request of `request_writes`: its write, the result, and whether it was the last for that write."""
+    last = matched.where("written is not null").groupBy("attempt", "written").agg(F.max(F.struct("at", "request_id")).alias("final"))
+    rows = matched.join(last, ["attempt", "written"], "left")
+    return rows.select(
+        "request_id", F.timestamp_micros("written.at").alias("write_time"),
+        F.when(F.col("written.ok"), S.SUCCESS).when(~F.col("written.ok"), S.FAILURE).alias("result"), (F.col("final.request_id") == F.col("request_id")).alias("last"),
+    )
+
+
+def unrequested_writes(matched: DataFrame, writes: DataFrame) -> DataFrame:
+    """The writes to which no request of `request_writes` belongs."""
+    used = matched.select("attempt", F.col("written.at").alias("at")).distinct()
+    return writes.join(used, ["attempt", "at"], "left_anti").select("attempt.*", F.timestamp_micros("at").alias("timestamp"))
+
+
+def fetch_batches(inventory: DataFrame, requests: DataFrame, n: int = 24) -> DataFrame:
+    """`inventory` in `n` batches whose expected durations differ by at most one object's.
+
+    An object is expected to take as long as requests for its kind took in its
+    database, or else in any, or else a second. Objects are taken in the order of
+    their names and cut where the running sum passes the next n-th of the whole, so
+    the same tables always give the same batches.
+    """
+    took = F.unix_micros("end_time") - F.unix_micros("request_time")
+    timed = requests.select(fold("database_name").alias("_db"), F.col("table_kind").alias("_kind"), took.alias("us")).where("us >= 0")
+    sums = timed.groupBy("_db", "_kind").agg(F.sum("us").alias("us"), F.count(F.lit(1)).alias("n"))
+    by_kind = sums.groupBy("_kind").agg(F.expr("sum(us) div sum(n)").alias("of_kind"))
+    keyed = inventory.select(*S.IDENTITY, fold("db").alias("_db"), kind_code("object_type").alias("_kind"))
+    expected = keyed.join(sums.select("_db", "_kind", F.expr("us div n").alias("own")), ["_db", "_kind"], "left").join(by_kind, "_kind", "left")
+    expected = expected.select(*S.IDENTITY, F.coalesce("own", "of_kind", F.lit(1_000_000)).cast("bigint").alias("expected_us"))
+    summed = with_sum_before(expected, S.IDENTITY, "expected_us", "before")
+    total = F.lit(summed.agg(F.sum("expected_us")).first()[0] or 1)
+    # All objects may be expected to take no time at all; then one batch has them.
+    batch = F.least((F.col("before").cast("decimal(38,0)") * n / F.greatest(total, F.lit(1))).cast("int") + 1, F.lit(n))
+    return summed.select(*S.IDENTITY, "expected_us", batch.alias("batch"))
