@@ -58,8 +58,10 @@ def with_columns_read(tables: DataFrame, *texts: str) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         names = ["position", "column_name", "data_type", "not_null"]
         for batch in batches:
+            # A text that stands in several places is read once.
+            known = {ddl: column_list(ddl) for ddl in {ddl for text in texts for ddl in batch[text]}}
             for text in texts:
-                lists = [column_list(ddl) for ddl in batch[text]]
+                lists = [known[ddl] for ddl in batch[text]]
                 batch[text] = [None if c is None else [dict(zip(names, column, strict=True)) for column in c] for c in lists]
             yield batch
 
@@ -78,10 +80,9 @@ def stored_columns(history: DataFrame) -> DataFrame:
 
 
 def compared_columns(history: DataFrame, replies: DataFrame, pass_number: int = 3) -> DataFrame:
-    """db, object and the columns as `stored` and as the source gives them `now`, for tables whose text changed."""
+    """db, object and each table's columns as `stored` and as the source gives them `now`."""
     fetched = attach_definitions(extracted_tables(history), replies, pass_number)
-    changed = fetched.where("not (ddl_output <=> stored)").withColumnRenamed("ddl_output", "now")
-    return with_columns_read(changed, "stored", "now")
+    return with_columns_read(fetched.withColumnRenamed("ddl_output", "now"), "stored", "now")
 
 
 def table_columns(read: DataFrame) -> DataFrame:
@@ -95,7 +96,7 @@ def column_changes(compared: DataFrame) -> DataFrame:
     Names and types compare ignoring case; of a name repeated in one list the
     first column counts. Tables that lack columns in either reading are left out.
     """
-    both = compared.where("size(stored) > 0 and size(now) > 0")
+    both = compared.where("size(stored) > 0 and size(now) > 0 and stored <> now")
     sides = [both.select("db", "object", F.lit(side).alias("side"), F.inline(side)) for side in ("stored", "now")]
     column = F.struct("position", "column_name", "data_type", "not_null")
     matched = (

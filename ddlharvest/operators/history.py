@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ddlharvest import schemas as S
+from ddlharvest.functions.joins import sized
 from ddlharvest.functions.ranking import top_k
 
 
@@ -154,9 +155,21 @@ def preview_history(history: DataFrame, n: int = 10) -> DataFrame:
     return head.select("position", *S.HISTORY_COLUMNS)
 
 
+def alike_rows(history: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows that may equal another row, and those that equal none.
+
+    Rows are first compared by hash, which moves no definition text. The few keys of
+    rows that are alike are written, so that Spark knows their size.
+    """
+    rows = history.select(*S.HISTORY_COLUMNS).withColumn("_hash", F.xxhash64(*S.HISTORY_COLUMNS))
+    alike = sized(rows.groupBy("_hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("_hash"))
+    return rows.join(alike, "_hash", "left_semi").drop("_hash"), rows.join(alike, "_hash", "left_anti").drop("_hash")
+
+
 def dedup_history(history: DataFrame) -> DataFrame:
     """One row per distinct row over all ten columns; NULLs compare equal."""
-    return history.select(*S.HISTORY_COLUMNS).dropDuplicates()
+    alike, single = alike_rows(history)
+    return single.unionByName(alike.dropDuplicates())
 
 
 def object_status_history(history: DataFrame, process: str = S.EXTRACTION) -> DataFrame:

@@ -19,7 +19,7 @@ from ddlharvest.functions.names import char_length, error_reason, fold, kind_lab
 from ddlharvest.functions.ranking import top_k
 from ddlharvest.operators.catalog import FETCHED_KINDS, catalog_objects
 from ddlharvest.operators.definitions import attach_definitions
-from ddlharvest.operators.history import extraction_successes, latest_successes, of_process
+from ddlharvest.operators.history import alike_rows, extraction_successes, latest_successes, of_process
 
 ID = S.IDENTITY
 
@@ -32,10 +32,6 @@ def _failed() -> F.Column:
     return F.col("result") == F.lit(S.FAILURE)
 
 
-def _row_hash() -> F.Column:
-    return F.xxhash64(*[F.col(c) for c in S.HISTORY_COLUMNS])
-
-
 def ddl_size_profile(history: DataFrame) -> DataFrame:
     """Size of the latest extracted definitions per database and object type."""
     latest = latest_successes(history, with_text=False)
@@ -318,7 +314,7 @@ def duplicate_attempts(history: DataFrame) -> DataFrame:
     """
     keys = ["process", "pass_number", *ID]
     groups = (
-        history.withColumn("_h", _row_hash())
+        history.withColumn("_h", F.xxhash64(*S.HISTORY_COLUMNS))
         .groupBy(*keys)
         .agg(
             F.count(F.lit(1)).alias("rows"),
@@ -339,10 +335,7 @@ def duplicate_attempts(history: DataFrame) -> DataFrame:
 
 def repeated_rows(history: DataFrame) -> DataFrame:
     """Stored rows equal in all columns to another row, with their copy count."""
-    keyed = history.withColumn("_h", _row_hash())
-    narrow = ["_h", "process", "pass_number", *ID]
-    maybe = keyed.groupBy(*narrow).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= 2)
-    rows = keyed.join(sized(maybe.select(*narrow)), narrow, "left_semi").drop("_h")
+    rows = alike_rows(history)[0]
     return rows.groupBy(*S.HISTORY_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") >= 2)
 
 

@@ -130,3 +130,12 @@ def test_unreadable_tables_are_reported(spark, scratch_dir):
     unread = {tuple(r) for r in spark.read.parquet(f"{scratch_dir}/unread").collect()}
     tables = {(r.db, r.object) for r in columns.extracted_tables(SourceTables(folder).history(spark)).collect()}
     assert listed | unread == tables and not listed & unread
+
+
+def test_unchanged_but_unreadable_tables_are_reported(spark):
+    # Made-up definitions: one without a column list that did not change, one that lost a column.
+    history = spark.createDataFrame([extraction("odd", "no list"), extraction("t", "t (a INT, b INT)")], HISTORY)
+    replies = spark.createDataFrame([reply(1, "odd", "no list"), reply(2, "t", "t (a INT)")], SOURCE_REPLIES)
+    read = columns.compared_columns(history, replies)
+    assert {r.object: (r.stored is None, r.now is None) for r in read.collect()} == {"odd": (True, True), "t": (False, False)}
+    assert [(r.object, r.column_name, r.change) for r in columns.column_changes(read).collect()] == [("t", "b", "removed")]
