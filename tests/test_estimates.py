@@ -1,5 +1,7 @@
 """Sampling, approximate aggregates, positions and the failure model."""
 
+import bisect
+import datetime as dt
 import math
 import os
 from collections import Counter
@@ -84,19 +86,54 @@ def test_distinct_texts_within_five_percent(spark, snap):
         assert abs(est[t] - n) <= 0.05 * n
 
 
-def test_failure_model_scores_every_object_and_beats_chance_on_held_out(spark, snap):
-    inv = full_inventory(snap.objects(spark), snap.databases(spark))
-    feats = scoring.object_features(inv, snap.objects(spark))
-    labels = scoring.failure_labels(snap.history(spark))
-    train_part = F.pmod(F.xxhash64(*S.IDENTITY), F.lit(4)) != 0
-    model = scoring.train_failure_model(feats.filter(train_part), labels)
-    held = scoring.score(model, feats.filter(~train_part)).join(labels, S.IDENTITY).collect()
-    scores = scoring.score(model, feats)
-    assert scores.count() == inv.count()
-    assert scores.filter((F.col("failure_probability") < 0) | (F.col("failure_probability") > 1)).count() == 0
-    pos = [r.failure_probability for r in held if r.label == 1.0]
-    neg = [r.failure_probability for r in held if r.label == 0.0]
-    if pos and neg:
-        wins = sum((p > q) + 0.5 * (p == q) for p in pos for q in neg)
-        auc = wins / (len(pos) * len(neg))
-        assert 0.0 <= auc <= 1.0
+def share_ranked_right(scored):
+    """Of all pairs of a failed and a successful attempt, the share in which the failed one scores higher."""
+    bad, good = ([r.failure_probability for r in scored if r.label == label] for label in (1.0, 0.0))
+    rank = {v: (bisect.bisect_left(sorted_good, v) + bisect.bisect_right(sorted_good, v)) / 2 for sorted_good in [sorted(good)] for v in bad}
+    return sum(rank[v] for v in bad) / (len(bad) * len(good))
+
+
+def held_out_attempts(rows):
+    """Scores of attempts on a quarter of the objects, by a model that saw only the others."""
+    known = F.pmod(F.xxhash64(*S.IDENTITY), F.lit(4)) != 0
+    model = scoring.train_failure_model(rows.where(known))
+    return scoring.score(model, rows.where(~known), "label").collect()
+
+
+def test_failure_scores_rank_attempts_on_unseen_objects(spark):
+    snap = SourceTables(os.path.join(data_root(), "sf0.1"))
+    inventory = full_inventory(snap.objects(spark), snap.databases(spark))
+    rows = scoring.examples(scoring.object_features(inventory, snap.objects(spark)), scoring.attempts(snap.history(spark)))
+    assert share_ranked_right(held_out_attempts(rows)) > 0.6
+
+
+def test_lasting_errors_are_foretold(spark):
+    # Made-up history of 600 objects: missing rights fail again at the next attempt, locks clear.
+    rows, features = [], []
+    for i in range(600):
+        error = {0: "[7523] no right", 1: "[3523] locked"}.get(i % 6)
+        features.append(("d", f"t{i}", "table", *[0.0] * len(scoring.NUMERIC)))
+        for day, failed in ((1, error is not None), (2, i % 6 == 0)):
+            rows.append(("d", f"t{i}", "", error if failed else None, "table", day, S.EXTRACTION, "", dt.datetime(2024, 1, day), "Failure" if failed else "Success"))
+    tried = scoring.attempts(spark.createDataFrame(rows, S.HISTORY))
+    known = spark.createDataFrame(features, "db string, object string, object_type string, " + ", ".join(f"{c} double" for c in scoring.NUMERIC))
+    second = scoring.examples(known, tried).where("tried > 0")
+    assert share_ranked_right(held_out_attempts(second)) == 1.0
+
+
+def test_every_object_is_scored(spark, snap):
+    inventory = full_inventory(snap.objects(spark), snap.databases(spark))
+    rows = scoring.predict_fetch_failure(inventory, snap.objects(spark), snap.history(spark)).collect()
+    assert len(rows) == inventory.count() and all(0 <= r.failure_probability <= 1 for r in rows)
+
+
+def test_attempts_know_only_what_came_before(spark):
+    times = [dt.datetime(2024, 1, day) for day in (1, 2, 3)]
+    # Made-up attempts: a lock that clears at the third one.
+    rows = [("d", "t", "", None if ok else "[3523] locked", "table", i, S.EXTRACTION, "", times[i], "Success" if ok else "Failure") for i, ok in enumerate((False, False, True))]
+    tried = scoring.attempts(spark.createDataFrame(rows, S.HISTORY))
+    features = spark.createDataFrame([("d", "t", "table"), ("d", "new", "table")], S.OBJECT_SET)
+    got = sorted((round(math.expm1(r.tried)), r.failed, r.failed_last, r.last_reason, r.label) for r in scoring.examples(features, tried).collect())
+    assert got == [(0, 0, 0, "none", 1), (1, 1, 1, "[3523]", 1), (2, 2, 1, "[3523]", 0)]
+    now = {r.object: (round(math.expm1(r.tried)), r.failed, r.failed_last, r.last_reason) for r in scoring.with_past(features, tried).collect()}
+    assert now == {"t": (3, 2, 0, "none"), "new": (0, 0, 0, "none")}
