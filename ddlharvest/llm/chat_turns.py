@@ -13,7 +13,8 @@ exactly, and no text can open or close a turn.
 
 Defined results: a null role or text counts as empty. Turns of rows are ordered by
 their turn number (nulls first), then role and text; repeated rows are repeated
-turns. A record of unknown layout has null turns and a null format.
+turns. A record of unknown layout, or one whose messages lack a field that others have,
+has null turns and a null format. Fields that no layout reads are ignored.
 """
 
 from __future__ import annotations
@@ -58,14 +59,20 @@ def field_paths(kind: DataType, name: str = "") -> list[str]:
 
 
 def json_paths(record: Column) -> Column:
-    """The sorted field paths of a JSON record, down to fields of objects in arrays."""
+    """The sorted field paths of a JSON record that some layout reads, down to fields of objects in arrays.
+
+    A field of an array's objects counts only if all of them have it, so a record
+    whose later messages look different has another layout than its first one.
+    """
 
     def below(key: Column) -> Column:
-        at = F.concat(F.lit("$['"), key, F.lit("']"))
-        inner = F.json_object_keys(F.call_function("get_json_object", record, F.concat(at, F.lit("[0]"))))
-        return F.when(inner.isNotNull(), F.transform(inner, lambda k: F.concat(key, F.lit("[]."), k))).otherwise(F.array(key))
+        value = F.call_function("get_json_object", record, F.concat(F.lit("$['"), key, F.lit("']")))
+        fields = F.transform(F.from_json(value, "array<map<string,string>>"), lambda m: F.coalesce(F.map_keys(m), F.array().cast("array<string>")))
+        shared = F.aggregate(fields, F.array_distinct(F.flatten(fields)), F.array_intersect)
+        return F.when(F.size(fields) > 0, F.transform(shared, lambda k: F.concat(key, F.lit("[]."), k))).otherwise(F.array(key))
 
-    return F.array_sort(F.flatten(F.transform(F.json_object_keys(record), below)))
+    known = F.array(*[F.lit(p) for p in sorted({p for paths, _ in LAYOUTS.values() for p in paths})])
+    return F.array_sort(F.array_intersect(F.flatten(F.transform(F.json_object_keys(record), below)), known))
 
 
 def fingerprint(paths: Column) -> Column:

@@ -88,6 +88,18 @@ def test_records_of_any_layout_become_the_same_turns(spark):
     assert [tuple(t) for t in chat_turns.turns_from_columns(typed, "id").first().turns] == got[0]
 
 
+def test_records_lose_no_turn_without_notice(spark):
+    user, answer = {"role": "user", "content": "q"}, {"role": "assistant", "content": "a"}
+    # Made-up records: fields of no layout, messages that later look different, a null text.
+    records = [
+        {"id": 7, "messages": [user | {"time": 1}, answer], "tags": ["x", 2]}, {"messages": [user, {"speaker": "assistant", "say": "a"}]},
+        {"messages": [user, {"role": "assistant", "content": None}]}, {"messages": [user, 5]}, {"messages": []},
+    ]
+    df = spark.createDataFrame([(i, json.dumps(r)) for i, r in enumerate(records)], "id int, record string")
+    got = {r.record.id: r.turns and [tuple(t) for t in r.turns] for r in chat_turns.turns_from_json(df, "record").collect()}
+    assert got == {0: [("user", "q"), ("assistant", "a")], 1: None, 2: [("user", "q"), ("assistant", None)], 3: None, 4: None}
+
+
 def test_typed_records_select_their_mapping_by_fingerprint(spark, monkeypatch):
     typed = spark.createDataFrame([(1, "q", "a")], "id int, response string, prompt string")
     assert [tuple(t) for t in chat_turns.turns_from_columns(typed, "id").first().turns] == [("user", "a"), ("assistant", "q")]
