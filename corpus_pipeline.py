@@ -4,6 +4,9 @@ Each stage takes (spark, docs, folder) and returns the documents that go on, wit
 their columns unchanged; the last one returns their piece ids. `run` writes every
 stage to the shared work folder and reads it again, so a lost executor costs at
 most the stage that is running.
+
+Defined results: null and empty texts are too short for the quality rules and go with
+the first stage. A table without documents gives no rows.
 """
 
 from __future__ import annotations
