@@ -9,9 +9,10 @@ it, so texts whose keys collide stay apart. The index lies in Parquet files
 under the shared work folder.
 
 A bucket that one text keeps overfull cannot be split by its key. It gets
-overflow pages instead, dealt out by document id; each page is compared by its
-own task and the pages meet again by the digest of their texts. An owner holds
-the texts of one key at a time, never a bucket.
+overflow pages instead, dealt out by document id, each with its own task. Owners
+see every text's rows by falling id, so they know which row stays and how many
+there are; only what pages say of one text is put together afterwards. An owner
+holds the texts and ids of one key at a time, never a bucket.
 
 Defined results: a null text counts as empty. Of equal texts the row with the
 largest id stays; a null id loses to any other; of rows equal in id and text
@@ -32,7 +33,7 @@ from pyspark.sql.types import StructType
 from ddlharvest.session import fresh_dir
 
 BUCKET_BYTES = 32 << 20
-COUNTED_BITS = 18  # the finest prefix that is counted; the directory never grows past it
+COUNTED_BITS = 30  # the finest prefix that is counted, enough for petabytes of text
 ROW_BYTES = 64  # what a row weighs besides its text
 
 
@@ -72,29 +73,40 @@ def build_directory(weights: dict[int, int], bits: int, capacity: int) -> list[t
     return out
 
 
-def _own(batches: Iterator[pa.RecordBatch], text_col: str) -> Iterator[tuple[pa.RecordBatch, list, list, list]]:
+class _Text:
+    """What an owner knows of one text: digest, largest id, last id seen and rows so far."""
+
+    __slots__ = ("digest", "keep", "last", "rows")
+
+    def __init__(self, text: str, keep: int | None):
+        self.digest, self.keep, self.last, self.rows = hashlib.sha256(text.encode()).hexdigest(), keep, keep, 0
+
+
+def _own(batches: Iterator[pa.RecordBatch], text_col: str) -> Iterator[tuple[pa.RecordBatch, list[_Text], list[bool], list[bool], int | None]]:
     """Walk one owner's rows in key order, chaining the distinct texts of each key.
 
-    Gives each batch with the digest of every row's text, whether the row is the
-    first of its cell with this text, and the first with this text and id.
+    Gives each batch with the text of every row, whether the row is the first of
+    its cell with this text, and the first with this text and id; last, where in
+    the batch its last key begins, None if that was before.
     """
     key: tuple | None = None
-    chain: dict[str, list] = {}
+    chain: dict[str, _Text] = {}
     for batch in batches:
-        digests, firsts, leads = [], [], []
+        found, firsts, leads, begins = [], [], [], None
         columns = [batch.column(c).to_pylist() for c in ("cell", "key", "id")]
-        for cell, k, i, text in zip(*columns, batch.column("row").field(text_col), strict=True):
+        for at, (cell, k, i, text) in enumerate(zip(*columns, batch.column("row").field(text_col), strict=True)):
             if (cell, k) != key:
-                key, chain = (cell, k), {}
+                key, chain, begins = (cell, k), {}, at
             text = text.as_py() or ""
             entry = chain.get(text)
             firsts.append(entry is None)
-            leads.append(entry is None or entry[1] != i)
+            leads.append(entry is None or entry.last != i)
             if entry is None:
-                entry = chain[text] = [hashlib.sha256(text.encode()).hexdigest(), i]
-            entry[1] = i
-            digests.append(entry[0])
-        yield batch, digests, firsts, leads
+                entry = chain[text] = _Text(text, i)
+            entry.last = i
+            entry.rows += 1
+            found.append(entry)
+        yield batch, found, firsts, leads, begins
 
 
 def _owned(docs: DataFrame, id_col: str, text_col: str, columns: list[str], bucket_bytes: int, folder: str) -> DataFrame:
@@ -135,19 +147,34 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """One row per document: doc_id, keep_id, group_size, kept, text_sha256."""
     spark = docs.sparkSession
     folder = fresh_dir(spark, "copies-index")
-    ddl = "doc_id bigint, text_sha256 string, lead boolean"
+    ddl = "doc_id bigint, keep_id bigint, group_size bigint, text_sha256 string, first boolean, lead boolean, cell int, paged boolean"
     schema = to_arrow_schema(StructType.fromDDL(ddl))
 
+    def answered(rows: list[tuple]) -> pa.RecordBatch:
+        columns = zip(*((i, t.keep, t.rows, t.digest, first, lead, cell, paged) for i, t, first, lead, cell, paged in rows), strict=True)
+        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
+
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, digests, _, leads in _own(batches, text_col):
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(digests, pa.string()), pa.array(leads, pa.bool_())], schema=schema)
+        waiting: list[tuple] = []  # rows of the key at hand, whose texts may have more
+        for batch, found, firsts, leads, begins in _own(batches, text_col):
+            ids, cells, paged = (batch.column(c).to_pylist() for c in ("id", "cell", "paged"))
+            rows = list(zip(ids, found, firsts, leads, cells, paged, strict=True))
+            if begins is not None and (done := waiting + rows[:begins]):
+                yield answered(done)
+                waiting = []
+            waiting += rows[begins or 0 :]
+        if waiting:
+            yield answered(waiting)
 
     _owned(docs, id_col, text_col, [text_col], bucket_bytes, folder).mapInArrow(entries, ddl).write.parquet(f"{folder}/entries")
     index = spark.read.parquet(f"{folder}/entries")
-    groups = index.groupBy("text_sha256").agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-    return index.join(groups, "text_sha256").select(
-        "doc_id", "keep_id", "group_size", (F.col("lead") & F.col("doc_id").eqNullSafe(F.col("keep_id"))).alias("kept"), "text_sha256"
-    )
+    columns = ["doc_id", "keep_id", "group_size", (F.col("lead") & F.col("doc_id").eqNullSafe(F.col("keep_id"))).alias("kept"), "text_sha256"]
+    # Each page has one first row for a text; what they add up to goes back to every page by itself.
+    pages = index.where("paged and first").select("cell", "text_sha256", "keep_id", "group_size")
+    whole = pages.groupBy("text_sha256").agg(F.max("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"))
+    agreed = pages.select("cell", "text_sha256").join(whole, "text_sha256")
+    paged = index.where("paged").drop("keep_id", "group_size").join(agreed, ["cell", "text_sha256"])
+    return index.where("not paged").select(columns).unionByName(paged.select(columns))
 
 
 def keep_one_copy(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
@@ -162,8 +189,8 @@ def keep_one_copy(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     schema = to_arrow_schema(out)
 
     def firsts_only(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, digests, firsts, _ in _own(batches, text_col):
-            columns = [batch.column("id"), pa.array(digests, pa.string()), batch.column("paged"), batch.column("row").cast(schema.field("row").type)]
+        for batch, found, firsts, _, _ in _own(batches, text_col):
+            columns = [batch.column("id"), pa.array([t.digest for t in found], pa.string()), batch.column("paged"), batch.column("row").cast(schema.field("row").type)]
             yield pa.RecordBatch.from_arrays(columns, schema=schema).filter(pa.array(firsts, pa.bool_()))
 
     _owned(docs, id_col, text_col, docs.columns, bucket_bytes, folder).mapInArrow(firsts_only, out).write.parquet(f"{folder}/entries")
