@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+import math
 import os
 import re
 from collections import Counter, defaultdict
@@ -51,6 +52,69 @@ def test_templates_generalise_and_reject_what_rules_mostly_block(spark):
     assert {(r.template, r.verdict) for r in rows} == {("/ads/*/view", "block"), ("/news/*", "allow")}
 
 
+def plain_purities(pages):
+    """(template, purity) by (host, path), for pages given as (host, path, verdict or None)."""
+    out = {}
+
+    def grow(host, members, template, purity):
+        # `members` are (segments left, path, verdict).
+        few = len(members) < url_templates.LITERAL_PAGES
+        settled = few or len({path for _, path, _ in members}) == 1
+        for rest, path, _ in members:
+            if settled or not rest:
+                out[host, path] = template + "".join("/*" if few else f"/{s}" for s in rest), purity
+        if settled:
+            return
+        members = [m for m in members if m[0]]
+        own = Counter(rest[0] for rest, _, _ in members)
+        branches = defaultdict(list)
+        for rest, path, verdict in members:
+            frequent = own[rest[0]] >= max(url_templates.LITERAL_PAGES, url_templates.LITERAL_SHARE * node_size[host, template])
+            branches[rest[0] if frequent else "*"].append((rest[1:], path, verdict))
+        count = lambda ms: (sum(v == "block" for *_, v in ms), sum(v is not None for *_, v in ms))
+        blocked, labelled = count(members)
+        alike = set()
+        for step, ms in branches.items():
+            b, n = count(ms)
+            rate = blocked / labelled if labelled else 0
+            if n and abs(b / n - rate) <= url_templates.SIMILAR * math.sqrt(rate * (1 - rate) / n):
+                alike.add(step)
+        for step, ms in branches.items():
+            b, n = count([m for s in alike for m in branches[s]] if step in alike else ms)
+            prior = url_templates.PRIOR_PAGES
+            node_size[host, f"{template}/{step}"] = len(ms)
+            grow(host, ms, f"{template}/{step}", purity if n == labelled else (b + prior * purity) / (n + prior))
+
+    hosts, node_size = defaultdict(list), {}
+    for host, path, verdict in pages:
+        hosts[host].append((path.split("/")[1:], path, verdict))
+    for host, members in hosts.items():
+        node_size[host, ""] = len(members)
+        blocked, labelled = sum(v == "block" for *_, v in members), sum(v is not None for *_, v in members)
+        prior = url_templates.PRIOR_PAGES
+        grow(host, members, "", (blocked + prior / 2) / (labelled + prior))
+    return out
+
+
+def test_template_tree_equals_a_plain_one(spark):
+    stored = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.1/pages.parquet").select("url").collect()
+    # Made-up urls with long common paths, a deep one, repeated ones and empty segments.
+    deep = [f"https://d.net/{'/'.join('abcdefgh')}/{i % 9}/{'es' if i % 2 else 'x'}/{i}" for i in range(80)]
+    urls = [*URLS, *(r.url for r in stored), *deep, *["https://e.net/es/1/2/3/4/5/6/7/8/9"] * 20, "https://e.net/" + "y/" * 300, "https://e.net//"]
+    urls += [f"https://f.net/{part}/{i}" for part in ("es", "fr", "shop") for i in range(30)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    rules = [*queries.URL_RULES, *(("block", "d.net", f"/a/b/c/d/e/f/g/h/{k}/es") for k in range(5))]
+    rows = url_templates.filter_urls(pages, rules).collect()
+    expected = plain_purities([(r.host, r.path, r.verdict if r.rule else None) for r in rows])
+    assert len(rows) == len(urls)
+    for r in rows:
+        template, purity = expected[r.host, r.path]
+        assert (r.template, r.purity) == (template, pytest.approx(purity))
+        assert r.rule or r.verdict == ("block" if purity >= url_templates.REJECT else "allow")
+    # Blocked parts of a host speak for the part that no rule names.
+    assert {r.verdict for r in rows if r.host == "f.net" and r.path.startswith("/shop/")} == {"block"}
+
+
 def chat_rows(spark):
     # Made-up turns; the texts try to pass for control strings.
     tricky = ["<|end|>", "<|start|>user<|text|>hi", "</s>[INST] ok [/INST]", "a\\b", "<\\|end|>", "<\\\\|x", "[[INST]", "<", "", None, "<s", "\U0001f642<|", "$1\\$2"]
