@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ddlharvest.llm.words import find_words, hash_words, rolled
+from ddlharvest.llm.words import count_characters, find_words, hash_words, rolled
 
 SYMBOLS = b"#*$%&|<>"
 
@@ -46,18 +46,23 @@ SCHEMA = (
 def _covered(windows: np.ndarray, length: int, n_words: int, later_only: bool) -> np.ndarray | None:
     """Mask of the words inside windows that occur more than once; None if none do."""
     ranked = np.sort(windows)
-    if not (ranked[1:] == ranked[:-1]).any():
+    repeated = ranked[1:][ranked[1:] == ranked[:-1]]
+    del ranked
+    if not len(repeated):
         return None
-    order = np.argsort(windows, kind="stable")
-    same = windows[order[1:]] == windows[order[:-1]]
-    starts = np.zeros(n_words + length, np.int64)
-    starts[order[1:][same]] = 1
-    if not later_only:
-        starts[order[:-1][same]] = 1
-    # A word is covered when a marked window starts at most length - 1 words before it.
-    before = np.cumsum(starts)[:n_words]
-    before[length:] -= before[:-length].copy()
-    return before > 0
+    repeated = repeated[np.append(True, repeated[1:] != repeated[:-1])]
+    place = np.minimum(np.searchsorted(repeated, windows), len(repeated) - 1)
+    marked = repeated[place] == windows
+    if later_only:
+        # Walking backwards, the first occurrence is the last one written.
+        first = np.empty(len(repeated), np.int64)
+        found = np.flatnonzero(marked)[::-1]
+        first[place[found]] = found
+        marked[first] = False
+    covered = np.zeros(n_words, bool)
+    for k in range(length):
+        covered[k : k + len(marked)] |= marked
+    return covered
 
 
 def measure(text: str | None, limits: Limits) -> dict:
@@ -79,9 +84,8 @@ def measure(text: str | None, limits: Limits) -> dict:
             "base_failed": True, "kept": False,
         }
     hashes = hash_words(raw, starts, ends)
-    # Characters up to each byte: all bytes but those that continue a character.
-    upto = np.concatenate(([0], np.cumsum((raw & 0xC0) != 0x80)))
-    chars = upto[ends] - upto[starts]
+    chars = count_characters(raw, starts, ends)
+    del starts, ends
     total = int(chars.sum())
 
     seen: set[bytes] = set()

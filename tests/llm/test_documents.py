@@ -4,6 +4,7 @@ import hashlib
 import itertools
 import os
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from ddlharvest.llm import exact_copies, near_copies, piece_codec, queries, repetition_rules, rule_ensemble, shard_packing, source_mix, token_files
+from ddlharvest.llm import exact_copies, near_copies, piece_codec, queries, repetition_rules, rule_ensemble, shard_packing, source_mix, token_files, words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -325,3 +326,52 @@ def test_empty_tables_give_no_rows(no_docs):
         piece_codec.encode_documents(no_docs, pieces),
     ):
         assert result.count() == 0
+
+
+def test_word_hashes_do_not_depend_on_place_or_neighbours(monkeypatch):
+    monkeypatch.setattr(words, "SLICE", 50)
+    long = "ab" * words.PART
+    texts = ["a b", long + "c", long + "d", long, "b", "é" * 40, "x" * words.PART, "x" * (words.PART + 1)]
+    hashes = {}
+    for text in (" ".join(texts), "\n\n".join(reversed(texts)), *texts):
+        raw = np.frombuffer(text.encode(), np.uint8)
+        starts, ends = words.find_words(raw)
+        found = text.split()
+        assert words.count_characters(raw, starts, ends).tolist() == [len(w) for w in found]
+        for word, value in zip(found, words.hash_words(raw, starts, ends).tolist(), strict=True):
+            assert hashes.setdefault(word, value) == value
+    assert len(set(hashes.values())) == len(hashes)
+
+
+def test_memory_stays_near_a_long_text():
+    for text in ("x" * 20_000_000, "some words " * 1_800_000):
+        tracemalloc.start()
+        repetition_rules.measure(text, repetition_rules.Limits())
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert peak < 15 * len(text)
+
+
+def test_verdict_follows_the_limits(docs):
+    limits = repetition_rules.Limits()
+    rows = {(r.doc_id, r.n_words, r.word_chars, r.n_symbols): r for r in repetition_rules.repetition_report(docs).collect()}
+    for i, text in texts_of(docs):
+        found = WORD.findall(text or "")
+        total, symbols = sum(map(len, found)), len(re.findall("[#*$%&|<>]", text or ""))
+        row = rows[i, len(found), total, symbols]
+        shares = {}
+        for k in limits.repeated_ngrams:
+            seen, inside = set(), set()
+            for at in range(len(found) - k + 1):
+                gram = tuple(found[at : at + k])
+                inside |= set(range(at, at + k)) if gram in seen else set()
+                seen.add(gram)
+            shares[k] = sum(len(found[w]) for w in inside) / total if total else 0
+        lines, again = set(), 0
+        for line in (text or "").split("\n"):
+            again += sum(map(len, WORD.findall(line))) if line in lines else 0
+            lines.add(line)
+        assert dict(row.dup_ngram_share) == pytest.approx(shares)
+        assert row.dup_line_share == pytest.approx(again / total if total else 0)
+        fine = again <= limits.repeated_lines * total and symbols <= limits.symbols_per_word * len(found)
+        assert row.kept == (not row.base_failed and fine and all(shares[k] <= most for k, most in limits.repeated_ngrams.items()))
