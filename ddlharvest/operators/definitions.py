@@ -279,7 +279,9 @@ def fetch_remote(
     """Fetch each candidate's definition from a live source.
 
     `connect` is a picklable factory of a DB-API connection, called once per
-    partition, so `partitions` caps the number of concurrent connections. The
+    partition, so `partitions` caps the number of concurrent connections. With
+    `partitions` each connection asks for neighbouring names in order, which a source
+    that keeps its definitions by name answers from what it has just read. The
     result must be written once (e.g. appended to the history) and read from
     there: every action on this DataFrame would ask the source again.
     """
@@ -290,7 +292,8 @@ def fetch_remote(
     pickle_by_value(sys.modules[__name__])
     requests = candidates.withColumn("statement", show_statement("db", "object", "object_type", keywords))
     if partitions:
-        requests = requests.repartition(partitions)
+        names = [fold("db"), fold("object")]
+        requests = requests.repartitionByRange(partitions, *names).sortWithinPartitions(*names)
     out_schema = ", ".join(
         [f"`{f.name}` {f.dataType.simpleString()}" for f in candidates.schema.fields]
         + ["ddl_output string", "error_message string"]

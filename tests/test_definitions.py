@@ -4,6 +4,7 @@ from collections import Counter
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from ddlharvest import schemas as S
 from ddlharvest.operators import definitions as D
@@ -194,3 +195,14 @@ def test_one_statement_per_row_and_one_connection_per_partition(spark, scratch_d
         calls = Counter(line.strip() for line in fh)
     assert calls["execute"] == 53
     assert 1 <= calls["connect"] <= 4
+
+
+def test_each_connection_asks_for_names_in_order(spark):
+    rows = [(f"D{i % 7}", f"{'t' if i % 2 else 'T'}{i:03d}", "table") for i in range(200)]
+    out = D.fetch_remote(cands(spark, rows), Factory({}, set()), partitions=3)
+    asked = {}
+    for r in out.withColumn("part", F.spark_partition_id()).collect():
+        asked.setdefault(r.part, []).append((r.db.lower(), r.object.lower()))
+    assert len(asked) == 3
+    assert all(names == sorted(names) for names in asked.values())
+    assert sorted(asked.values()) == sorted(asked.values(), key=lambda names: names[-1])
