@@ -1,9 +1,9 @@
 """Rewrite a history store into fewer, larger files without changing its rows.
 
 A folder store is rewritten as a new version, a catalog table partition by
-partition. The rows of the files found are written to a new folder in files of about
-`records_per_file` rows each, and their number per pass is checked before readers are
-switched to it. Until then readers use the old files, which stay in place, also for
+partition. The rows of the files found are written to a new folder in files of at most
+about `records_per_file` rows and `BYTES_PER_FILE` of text each, and their number per
+pass is checked before readers are switched to it. Until then readers use the old files, which stay in place, also for
 streams. Appends may go on meanwhile: files that arrive in the old folder are carried
 over before and after the switch (see `sources.history_store`).
 
@@ -19,13 +19,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from ddlharvest import schemas as S
 from ddlharvest.sources.files import data_files, read_text, write_text
 from ddlharvest.sources.history_store import PACKED, REPLACES, HistoryStore, carry_over
 
 
+# A task holds the rows of one file while it writes them.
+BYTES_PER_FILE = 256 * 1024 * 1024
+
+
 class CompactionMismatch(RuntimeError):
     pass
 
@@ -35,6 +39,13 @@ def _pass_counts(df: DataFrame) -> dict[int, int]:
     return {r["pass_number"]: r["n"] for r in df.groupBy("pass_number").agg(F.count(F.lit(1)).alias("n")).collect()}
 
 
+def _pass_bytes(df: DataFrame) -> dict[int, int]:
+    """Bytes of each pass before compression: its texts and about 100 bytes a row for the rest."""
+    texts = [f.name for f in S.HISTORY if f.dataType == StringType()]
+    size = F.octet_length(F.concat_ws("", *texts)) + F.lit(100)
+    return {r["pass_number"]: r["n"] for r in df.groupBy("pass_number").agg(F.sum(size).alias("n")).collect()}
+
+
 def _read(spark: SparkSession, fmt: str, folder: str, files: list[str], pass_number: int | None) -> DataFrame:
     """The rows of some files of a version folder, or of the partition folder of one pass."""
     reader = spark.read.format(fmt).option("basePath", folder)
@@ -57,11 +68,11 @@ def _replace(
     if not files:
         return
     rows = _read(spark, fmt, old, files, pass_number)
-    before = _pass_counts(rows)
+    before, sizes = _pass_counts(rows), _pass_bytes(rows)
     # Each pass gets a run of task numbers, and each task writes one file.
     tasks, first = 0, {}
     for p, n in before.items():
-        count = max(1, -(-n // records_per_file))
+        count = max(1, -(-n // records_per_file), -(-sizes.get(p, 0) // BYTES_PER_FILE))
         first[p], tasks = (tasks, count), tasks + count
     place = F.lit(0)
     for p, (start, count) in first.items():

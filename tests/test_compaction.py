@@ -110,3 +110,14 @@ def test_a_compaction_that_breaks_off_loses_nothing(spark, store, monkeypatch):
             compaction.compact_history(spark, store)
     assert bag(store.read(spark)) == expected
     assert bag(compaction.compact_history(spark, store)) == expected
+
+
+def test_files_are_bounded_by_their_text(spark, store, monkeypatch):
+    expected = bag(store.read(spark))
+    root = store.location if store.table is None else store.table_root(spark)
+    old = set(data_files(spark, root))
+    monkeypatch.setattr(compaction, "BYTES_PER_FILE", 1500)
+    assert bag(compaction.compact_history(spark, store)) == expected
+    made = Counter(f.split("/")[-2] for f in set(data_files(spark, root)) - old)
+    # 60 rows of over 100 bytes each, and nine.
+    assert made["pass_number=0"] > 2 and made["pass_number=1"] == 1
