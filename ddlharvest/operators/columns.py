@@ -20,6 +20,8 @@ from ddlharvest.operators.history import latest_successes
 # Comments, quoted parts (an open quote runs to the end), marks, white space, other text.
 TOKEN = re.compile(r"""--[^\n]*|'[^']*(?:'|\Z)|"[^"]*(?:"|\Z)|[(),]|\s+|[^\s(),'"-]+|-""")
 CONSTRAINTS = ("CONSTRAINT", "PRIMARY", "UNIQUE", "FOREIGN", "CHECK")
+# Columns read from a text take many times its memory, so this many rows are read at a time.
+ROWS_AT_ONCE = 250
 COLUMN = "struct<position: int, column_name: string, data_type: string, not_null: boolean>"
 
 
@@ -52,21 +54,24 @@ def column_list(ddl: str | None) -> list[tuple[int, str, str | None, bool]] | No
     ]
 
 
-def with_columns_read(tables: DataFrame, *texts: str) -> DataFrame:
-    """`tables` (db, object and texts) with each text replaced by its array of columns, NULL if unreadable."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        names = ["position", "column_name", "data_type", "not_null"]
-        for batch in batches:
+def read_columns(batches: Iterator[pd.DataFrame], texts: tuple[str, ...]) -> Iterator[pd.DataFrame]:
+    """The rows of all batches in small pieces, each text replaced by its list of columns."""
+    names = ["position", "column_name", "data_type", "not_null"]
+    for batch in batches:
+        for start in range(0, len(batch), ROWS_AT_ONCE):
+            piece = batch.iloc[start : start + ROWS_AT_ONCE].copy()
             # A text that stands in several places is read once.
-            known = {ddl: column_list(ddl) for ddl in {ddl for text in texts for ddl in batch[text]}}
+            known = {ddl: column_list(ddl) for ddl in {ddl for text in texts for ddl in piece[text]}}
             for text in texts:
-                lists = [known[ddl] for ddl in batch[text]]
-                batch[text] = [None if c is None else [dict(zip(names, column, strict=True)) for column in c] for c in lists]
-            yield batch
+                lists = [known[ddl] for ddl in piece[text]]
+                piece[text] = [None if c is None else [dict(zip(names, column, strict=True)) for column in c] for c in lists]
+            yield piece
 
+
+def with_columns_read(tables: DataFrame, *texts: str) -> DataFrame:
+    """`tables` (db, object and texts) with each text replaced by its array of columns, NULL if unreadable."""
     schema = ", ".join(["db string", "object string", *(f"{text} array<{COLUMN}>" for text in texts)])
-    return tables.select("db", "object", *texts).mapInPandas(run, schema)
+    return tables.select("db", "object", *texts).mapInPandas(lambda batches: read_columns(batches, texts), schema)
 
 
 def extracted_tables(history: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import math
 import os
 from collections import defaultdict
 
+import pandas as pd
 import pytest
 
 from ddlharvest import jobs
@@ -139,3 +140,14 @@ def test_unchanged_but_unreadable_tables_are_reported(spark):
     read = columns.compared_columns(history, replies)
     assert {r.object: (r.stored is None, r.now is None) for r in read.collect()} == {"odd": (True, True), "t": (False, False)}
     assert [(r.object, r.column_name, r.change) for r in columns.column_changes(read).collect()] == [("t", "b", "removed")]
+
+
+def test_definitions_are_read_a_few_at_a_time():
+    # Made-up definitions in one large batch.
+    n = 3 * columns.ROWS_AT_ONCE + 1
+    batch = pd.DataFrame({"db": "d", "object": [f"t{i}" for i in range(n)], "stored": [f"t (c{i} DATE NOT NULL)" for i in range(n)]})
+    pieces = list(columns.read_columns(iter([batch]), ("stored",)))
+    assert max(map(len, pieces)) == columns.ROWS_AT_ONCE
+    read = pd.concat(pieces)
+    assert list(read["object"]) == list(batch["object"])
+    assert [c[0]["column_name"] for c in read["stored"]] == [f"c{i}" for i in range(n)]
