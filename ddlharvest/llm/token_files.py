@@ -33,12 +33,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ddlharvest.llm.chunk_ids import ChunkIds
+from ddlharvest.llm.token_counts import byte_symbols
 from ddlharvest.session import fresh_dir
 
 BATCH = 64  # sequences of a record batch
 ROWS = 128  # documents encoded at a time
-# In byte-level tokenizers a single space between two printable ASCII characters or letters always starts a new word.
-CUT = re.compile(r"(?<=[!-~À-ÖØ-öø-ÿ])(?= [!-~À-ÖØ-öø-ÿ])")
+# In byte-level tokenizers a single space between two other characters that are not white space always starts a new word.
+CUT = re.compile(r" (?=\S)(?<=\S )")
+# Texts without this are cut at every space.
+WIDE = re.compile(r" (?:\s|(?<=\s ))")
 
 
 def open_store(uri: str) -> tuple[arrow_fs.FileSystem, str]:
@@ -46,6 +49,13 @@ def open_store(uri: str) -> tuple[arrow_fs.FileSystem, str]:
     return arrow_fs.FileSystem.from_uri(re.sub(r"^s3a://", "s3://", uri))
 
 
+def _words(text: str) -> list[str]:
+    """The chunks of a text for `ChunkIds`."""
+    words = CUT.split(text) if WIDE.search(text) else text.split(" ")
+    words[0] = f" {words[0]}"
+    return words
+
+
 @lru_cache(maxsize=2)
 def _encoder(path: str) -> tuple[ChunkIds, Callable[[str], list[str]], int]:
     """Known chunks of a tokenizer file, how to cut a text into them, and the vocabulary's size."""
@@ -53,13 +63,19 @@ def _encoder(path: str) -> tuple[ChunkIds, Callable[[str], list[str]], int]:
 
     tokenizer = Tokenizer.from_file(path)
     spec = json.loads(tokenizer.to_str())
-    split = spec["pre_tokenizer"] or {}
+    split, model, vocab = spec["pre_tokenizer"] or {}, spec["model"], tokenizer.get_vocab()
     by_word = (
         split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space") and not spec["normalizer"]
+        and model["type"] == "BPE" and not model.get("continuing_subword_prefix") and not model.get("end_of_word_suffix") and vocab.keys() >= set(byte_symbols())
         and not any(" " in t["content"] or t["lstrip"] or t["rstrip"] or t["single_word"] for t in spec["added_tokens"])
     )
-    encode = lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-    return ChunkIds(encode), CUT.split if by_word else lambda text: [text], tokenizer.get_vocab_size()
+    # A character of a byte-level token stands for one byte, those of added tokens for themselves.
+    sizes = np.zeros(max(vocab.values()) + 1, np.int64)
+    sizes[list(vocab.values())] = [len(token) for token in vocab]
+    for token in spec["added_tokens"]:
+        sizes[token["id"]] = len(token["content"].encode())
+    encode = lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    return ChunkIds(encode, sizes), _words if by_word else lambda text: [f" {text}"], tokenizer.get_vocab_size()
 
 
 class _Writer:

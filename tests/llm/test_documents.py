@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from ddlharvest.llm import exact_copies, near_copies, piece_codec, queries, repetition_rules, rule_ensemble, shard_packing, source_mix, token_files, words
+from ddlharvest.llm import chunk_ids, exact_copies, near_copies, piece_codec, queries, repetition_rules, rule_ensemble, shard_packing, source_mix, token_files, words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -256,6 +256,20 @@ def test_words_encoded_alone_give_the_ids_of_the_whole_text():
         assert np.frombuffer(packed, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_new_words_are_encoded_many_at_a_time_and_frequent_ones_once(monkeypatch):
+    path = queries.tokenizer_file("byte_bpe_50k.json")
+    tokenizer = Tokenizer.from_file(path)
+    monkeypatch.setattr(chunk_ids, "MAX_ENTRIES", 1200)
+    monkeypatch.setattr(chunk_ids, "KEPT_ENTRIES", 600)
+    known, cut, _ = token_files._encoder.__wrapped__(path)
+    encode, asked = known._encode, []
+    known._encode = lambda texts: asked.extend(texts) or encode(texts)
+    often = " ".join(f"often{i}" for i in range(500))
+    for text in [often, *(f"{often} " + " ".join(f"né{i}" for i in range(start, start + 500)) for start in range(0, 3000, 500))]:
+        assert np.frombuffer(known.join([cut(text)])[0], "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert len(asked) < 30 and sum(t.count("often") for t in asked) == 500
+
+
 def test_pieces_equal_the_library_and_tile_the_text(docs):
     path = queries.tokenizer_file("piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=path)
