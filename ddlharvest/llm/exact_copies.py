@@ -25,11 +25,13 @@ import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ddlharvest.llm.text_parts import text_parts
 from ddlharvest.session import fresh_dir
 
 BUCKET_BYTES = 32 << 20
@@ -191,7 +193,9 @@ def keep_one_copy(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     def firsts_only(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, found, firsts, _, _ in _own(batches, text_col):
             columns = [batch.column("id"), pa.array([t.digest for t in found], pa.string()), batch.column("paged"), batch.column("row").cast(schema.field("row").type)]
-            yield pa.RecordBatch.from_arrays(columns, schema=schema).filter(pa.array(firsts, pa.bool_()))
+            rows, staying = pa.RecordBatch.from_arrays(columns, schema=schema), pa.array(firsts, pa.bool_())
+            for part in text_parts(pc.binary_length(batch.column("row").field(text_col)).to_pylist()):
+                yield rows.slice(*part).filter(staying.slice(*part))
 
     _owned(docs, id_col, text_col, docs.columns, bucket_bytes, folder).mapInArrow(firsts_only, out).write.parquet(f"{folder}/entries")
     index = spark.read.parquet(f"{folder}/entries")

@@ -32,11 +32,13 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ddlharvest.functions.joins import sized
 from ddlharvest.llm.components import connected_components
+from ddlharvest.llm.text_parts import text_parts
 from ddlharvest.llm.words import find_words, hash_words, mixed, rolled
 from ddlharvest.session import fresh_dir
 
@@ -45,7 +47,6 @@ SMALL_NODE = 48  # documents that are compared exhaustively
 SKETCH = 64  # bytes of a sketch
 TASK_MEMBERS = 400  # members of a candidate group that one task compares
 ASKERS = 100  # members of a larger group that ask first, about
-SLICE_BYTES = 4 << 20  # text hashed at a time
 
 
 def trees_for(recall: float, similarity: float, depth: int = DEPTH) -> int:
@@ -68,16 +69,6 @@ def shingle_sets(texts: list[str | None], length: int) -> list[np.ndarray]:
     return sets
 
 
-def _slices(texts: list[str | None]) -> Iterator[slice]:
-    start = size = 0
-    for i, t in enumerate(texts):
-        if size > SLICE_BYTES:
-            yield slice(start, i)
-            start, size = i, 0
-        size += len(t or "")
-    yield slice(start, len(texts))
-
-
 def _class_keys(sets: list[np.ndarray]) -> list[bytes | None]:
     """16 bytes that stand for a whole set, None for an empty one."""
     out = []
@@ -111,14 +102,13 @@ def _sketch_documents(docs: DataFrame, length: int, trees: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column("text").to_pylist()
-            for part in _slices(texts):
-                sets = shingle_sets(texts[part], length)
+            for part in text_parts(pc.binary_length(batch.column("text")).to_pylist()):
+                own = batch.slice(*part)
+                sets = shingle_sets(own.column("text").to_pylist(), length)
                 keys, full = _class_keys(sets), [s for s in sets if len(s)]
                 nodes, sketches = _paths_and_sketches(full, trees) if full else (np.zeros((0, 1)), np.zeros((0, 1)))
                 rows = iter(zip(nodes.view(np.int64), sketches, strict=True))
                 found = [next(rows) if k else (None, None) for k in keys]
-                own = batch.slice(part.start, part.stop - part.start)
                 yield pa.RecordBatch.from_arrays(
                     [own.column("id"), own.column("text_key"), pa.array([len(s) for s in sets], pa.int64()), pa.array(keys, pa.binary()),
                      pa.array([n for n, _ in found], pa.list_(pa.int64())), pa.array([None if s is None else s.tobytes() for _, s in found], pa.binary())],
@@ -237,7 +227,8 @@ def _link_members(length: int, percent: int):
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("asks", ascending=False).drop_duplicates("class").reset_index(drop=True)
-        sets = [s for part in _slices(rows["text"].tolist()) for s in shingle_sets(rows["text"].tolist()[part], length)]
+        texts = rows["text"].tolist()
+        sets = [s for start, n in text_parts(map(len, texts)) for s in shingle_sets(texts[start : start + n], length)]
         sizes = np.array([len(s) for s in sets])
         tokens, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
         label, links = np.arange(len(sets)), []

@@ -18,8 +18,10 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from ddlharvest.llm.text_parts import text_parts
 from ddlharvest.llm.words import count_characters, find_words, hash_words, rolled
 
 SYMBOLS = b"#*$%&|<>"
@@ -142,6 +144,8 @@ def keep_varied(docs: DataFrame, limits: Limits = Limits(), text_col: str = "tex
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array([measure(t.as_py(), limits)["kept"] for t in batch.column(at)], pa.bool_()))
+            for part in text_parts(pc.binary_length(batch.column(at)).to_pylist()):
+                own = batch.slice(*part)
+                yield own.filter(pa.array([measure(t.as_py(), limits)["kept"] for t in own.column(at)], pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)

@@ -12,7 +12,7 @@ import numpy as np
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _SHIFT = np.uint64(29)
 PART = 4096  # bytes of a word that are hashed in one go
-SLICE = 1 << 20  # bytes that are widened to 64 bits at a time
+SLICE = 1 << 17  # bytes that are widened to 64 bits at a time
 _FACTORS = np.random.default_rng(20).integers(0, 2**64, PART, np.uint64) | np.uint64(1)
 
 
